@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -50,3 +51,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/kpiforge-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED_FLAG = "kpiforge.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``kpiforge`` importable on executors, once per session.
+
+    Plans that run Python on executors (pandas functions) pickle references to
+    this package.  When it is not installed on the executors, a zip of it is
+    added with ``addPyFile``, which Spark distributes to every executor.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    import os
+    import zipfile
+
+    import kpiforge
+
+    package_dir = os.path.dirname(os.path.abspath(kpiforge.__file__))
+    zip_path = os.path.join(tempfile.mkdtemp(prefix="kpiforge-pyfiles-"), "kpiforge.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(zip_path)
+    spark.conf.set(_SHIPPED_FLAG, "true")

@@ -68,6 +68,9 @@ def split_file_lines(files: DataFrame, root: str) -> DataFrame:
     identified by its file and offset.  A final newline does not give an extra
     line.  Each file is handled by one task; files of a till's day are small.
     """
+    from kpiforge.session import ship_package
+
+    ship_package(files.sparkSession)
     named = files.select(_relative_name(F.col("path"), root).alias("file_name"), "content")
     return named.mapInPandas(_explode_files, LINE_SCHEMA)
 

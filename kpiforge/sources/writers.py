@@ -50,10 +50,16 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write headed CSV with no row-number column; timestamps keep microseconds, in UTC."""
+    """Write headed CSV with no row-number column; timestamps keep microseconds, in UTC.
+
+    Quotes inside fields are doubled, and spaces at either end of a field are kept.
+    """
     (
         df.write.mode(mode)
         .option("header", "true")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("dateFormat", CSV_DATE_FORMAT)
         .option("timeZone", "UTC")
@@ -68,7 +74,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     column order and then enforced, so a reordered file reads correctly and a
     missing or misnamed column fails instead of binding by position.
     """
-    header = spark.read.option("header", "true").csv(path).columns
+    header = spark.read.option("header", "true").option("escape", '"').csv(path).columns
     declared = {f.name: f for f in schema.fields}
     missing = [name for name in declared if name not in header]
     if missing:
@@ -80,6 +86,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     )
     df = (
         spark.read.option("header", "true")
+        .option("escape", '"')
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
