@@ -26,12 +26,7 @@ def read_purchase_lines(
     log.  With ``with_file_name`` the file's path relative to ``path`` is kept.
     Empty and blank lines give rows; the only thing removed is the newline.
     """
-    df = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("lineSep", "\n")
-        .text(path)
-        .withColumnRenamed("value", "line")
-    )
+    df = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).withColumnRenamed("value", "line")
     if with_file_name:
         df = df.select(_relative_name(F.col("_metadata.file_path"), path).alias("file_name"), "line")
     return df
@@ -78,9 +73,7 @@ def split_file_lines(files: DataFrame, root: str) -> DataFrame:
 def read_purchase_files(spark: SparkSession, path: str) -> DataFrame:
     """Read whole purchase files and split them into lines that keep their byte offsets."""
     files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .text(path)
+        spark.read.text(path, wholetext=True, recursiveFileLookup=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
     )
     return split_file_lines(files, path)
