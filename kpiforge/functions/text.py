@@ -17,8 +17,6 @@ WHITESPACE_CHARS = "".join(chr(c) for c in WHITESPACE_CODEPOINTS)
 VALID_COST_PATTERN = (
     r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))$"
 )
-NAN_PATTERN = r"^[+-]?(?i:nan)$"
-INFINITY_PATTERN = r"^[+-]?(?i:inf|infinity)$"
 
 
 def strip_ws(col: Column) -> Column:
@@ -39,14 +37,9 @@ def is_valid_cost(cost: Column) -> Column:
 def cost_value_col(cost: Column) -> Column:
     """The cost as a double, or null when it is not a valid cost.
 
-    NaN and the infinities are mapped explicitly so that every sign and case
-    variant the rule accepts gets its IEEE value.
+    For text that passes the rule, Spark's cast gives the number, the
+    infinities in every case and sign, and NaN; the only accepted spellings it
+    refuses are signed NaN (such as ``-nan``), which are NaN as well.
     """
     s = strip_ws(cost)
-    return (
-        F.when(~is_valid_cost(cost), F.lit(None).cast("double"))
-        .when(s.rlike(NAN_PATTERN), F.lit(float("nan")))
-        .when(s.rlike(INFINITY_PATTERN) & s.startswith("-"), F.lit(float("-inf")))
-        .when(s.rlike(INFINITY_PATTERN), F.lit(float("inf")))
-        .otherwise(s.try_cast("double"))
-    )
+    return F.when(is_valid_cost(cost), F.coalesce(s.try_cast("double"), F.lit(float("nan"))))

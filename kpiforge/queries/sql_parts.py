@@ -1,11 +1,6 @@
 """Shared pieces of the DuckDB reference SQL."""
 
-from kpiforge.functions.text import (
-    INFINITY_PATTERN,
-    NAN_PATTERN,
-    VALID_COST_PATTERN,
-    WHITESPACE_CODEPOINTS,
-)
+from kpiforge.functions.text import VALID_COST_PATTERN, WHITESPACE_CODEPOINTS
 from kpiforge.functions.times import ISO_TIME_PATTERN
 
 # The white-space set as a DuckDB string expression.
@@ -24,9 +19,9 @@ def cost_value(col: str) -> str:
     t = f"trim({col}, {WS})"
     return (
         f"CASE WHEN NOT {valid_cost(col)} THEN NULL "
-        f"WHEN regexp_full_match({t}, '{_anchored(NAN_PATTERN)}') THEN 'NaN'::DOUBLE "
-        f"WHEN regexp_full_match({t}, '{_anchored(INFINITY_PATTERN)}') AND starts_with({t}, '-') THEN '-inf'::DOUBLE "
-        f"WHEN regexp_full_match({t}, '{_anchored(INFINITY_PATTERN)}') THEN 'inf'::DOUBLE "
+        f"WHEN regexp_full_match({t}, '[+-]?(?i:nan)') THEN 'NaN'::DOUBLE "
+        f"WHEN regexp_full_match({t}, '-(?i:inf|infinity)') THEN '-inf'::DOUBLE "
+        f"WHEN regexp_full_match({t}, '[+]?(?i:inf|infinity)') THEN 'inf'::DOUBLE "
         f"ELSE TRY_CAST({t} AS DOUBLE) END"
     )
 
