@@ -24,14 +24,14 @@ def upsert_sessions(records: DataFrame) -> DataFrame:
 
     Records equal in SessionID and ExportedAt are copies, so the pick is fixed.
     Merging in any batches, or a batch twice, gives the same table because the
-    result depends only on the set of records.
+    result depends only on the set of records.  The pick is an aggregate, so
+    repeats collapse in each task before the shuffle.
     """
-    w = Window.partitionBy("SessionID").orderBy(F.col("ExportedAt").desc())
-    cols = ["SessionID"] + [c for c in records.columns if c != "SessionID"]
+    others = [c for c in records.columns if c != "SessionID"]
     return (
-        records.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .select(*cols)
+        records.groupBy("SessionID")
+        .agg(F.max_by(F.struct(*others), F.col("ExportedAt")).alias("_latest"))
+        .select("SessionID", *[F.col(f"_latest.{c}").alias(c) for c in others])
     )
 
 

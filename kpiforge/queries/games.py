@@ -108,7 +108,15 @@ def activity_type_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessions.upsert_sessions(_sessions(spark, tables_dir))
+    """Merge all exports into a new sessions table, merge them again, and read the table back."""
+    from kpiforge.plans.sessions_table import merge_into_sessions_table, read_sessions_table
+    from kpiforge.session import scratch_path
+
+    path = scratch_path(spark, "sessions-table")
+    exports = _sessions(spark, tables_dir)
+    merge_into_sessions_table(spark, exports, path)
+    merge_into_sessions_table(spark, exports, path)
+    return read_sessions_table(spark, path)
 
 
 def late_session_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,6 +277,21 @@ SELECT SessionID, PlayerID, GameID, StartTime, EndTime, ActivityType, Level, Exp
 FROM latest
 """
 
+JOIN_SESSIONS_GAMES_SQL = f"""
+WITH {CLEAN_CTE.strip()}, {DEDUPED_CATALOG_CTE.strip()}
+SELECT a.SessionID, a.ExportedAt, a.GameID, a.SessionDuration, a.QuestsCompleted, g.Genre, g.Game_Length
+FROM clean_activities a JOIN deduped g ON a.GameID = g.GameID
+"""
+
+LEVEL_BAND_BY_GENRE_SQL = f"""
+WITH {CLEAN_CTE.strip()}, {DEDUPED_CATALOG_CTE.strip()}
+SELECT g.Genre, a.Level, count(*)::BIGINT AS session_rows,
+       round(avg(a.EnemiesDefeated))::DOUBLE AS Avg_EnemiesDefeated,
+       round(avg(a.QuestsCompleted))::DOUBLE AS Avg_QuestsCompleted
+FROM clean_activities a JOIN deduped g ON a.GameID = g.GameID
+GROUP BY 1, 2
+"""
+
 LATE_SESSION_EXPORTS_SQL = f"""
 WITH e AS (SELECT ExportedAt, {parse_time('EndTime')} AS end_ts FROM player_sessions)
 SELECT CAST(timezone('UTC', end_ts) AS DATE) AS end_date, count(*)::BIGINT AS records,

@@ -15,7 +15,7 @@ for module in (retail_queries, game_queries):
 
 # Catalog copies of a GameID may differ in Genre or Game_Length in the odd
 # tables, where either copy may apply; those results are not fixed there.
-NOT_FIXED_ON_ODD = {"game_genre_metrics"}
+NOT_FIXED_ON_ODD = {"game_genre_metrics", "join_sessions_games", "level_band_by_genre"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -89,3 +89,24 @@ def test_upsert_is_order_and_batch_independent(spark):
     twice = sessions.merge_sessions(merged, batch1)
     assert sorted(map(tuple, twice.collect())) == once
     assert len(once) == 2 and [r for r in once if r[0] == "a"][0][4] == "z"
+
+
+def test_sessions_table_merges_idempotently(spark, scratch):
+    from kpiforge.plans.sessions_table import merge_into_sessions_table, read_sessions_table
+
+    base = dt.datetime(2026, 10, 1)
+    first = spark.createDataFrame(
+        [("a", "p", "g", "x", "y", 1.0, 1.0, base), ("b", "q", None, None, None, None, None, base)], COLUMNS
+    )
+    later = spark.createDataFrame(
+        [("a", "p", "g", "x", "z", 1.0, 1.0, base + dt.timedelta(hours=1)), ("b", "q", "old", None, None, None, None, base - dt.timedelta(hours=1))],
+        COLUMNS,
+    )
+    path = f"{scratch}/sessions"
+    assert merge_into_sessions_table(spark, first, path) == 0
+    assert merge_into_sessions_table(spark, later, path) == 1
+    once = sorted(map(tuple, read_sessions_table(spark, path).collect()))
+    merge_into_sessions_table(spark, later, path)
+    assert sorted(map(tuple, read_sessions_table(spark, path).collect())) == once
+    by_id = {r[0]: r for r in once}
+    assert by_id["a"][4] == "z" and by_id["b"][2] is None
