@@ -212,3 +212,28 @@ def activity_type_metrics(clean_sessions: DataFrame) -> DataFrame:
         F.avg("SessionDuration").alias("avg_minutes"),
         F.sum("ExperiencePoints").alias("total_xp"),
     )
+
+
+def daily_session_metrics(clean_sessions: DataFrame) -> DataFrame:
+    """KPI 1 per UTC day of parsed start: records and the six rounded means, for trend charts.
+
+    Records whose start does not parse have no day and are left out.
+    """
+    from kpiforge.functions.times import utc_date
+
+    measures = [
+        "SessionDuration",
+        "ExperiencePoints",
+        "AchievementsUnlocked",
+        "CurrencyEarned",
+        "CurrencySpent",
+        "QuestsCompleted",
+    ]
+    return (
+        clean_sessions.where(F.col("StartTime").isNotNull())
+        .groupBy(utc_date(F.col("StartTime")).alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("session_rows"),
+            *[round_half_away(F.avg(m)).alias(name) for m, name in zip(measures, SESSION_METRICS_COLUMNS)],
+        )
+    )

@@ -256,3 +256,25 @@ def daily_revenue_by_store(parsed: DataFrame) -> DataFrame:
         .groupBy("store", "sale_date")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("cost_value").alias("revenue"))
     )
+
+
+def daily_top_item_per_store(parsed: DataFrame) -> DataFrame:
+    """Q4 per sale date: each store's most-sold item on each day written in the line.
+
+    Counts every parsed line with non-blank store and item and a valid
+    YYYY-MM-DD date; ties go to the smallest item.  Ranking runs on the
+    aggregated (store, day, item) counts.
+    """
+    sale_date = F.when(F.col("date").rlike(DATE_PATTERN), F.col("date").try_cast("date"))
+    counts = (
+        parsed.select(
+            lstrip_ws(F.col("store")).alias("store"),
+            sale_date.alias("sale_date"),
+            lstrip_ws(F.col("item")).alias("item"),
+        )
+        .where((F.col("store") != "") & (F.col("item") != "") & F.col("sale_date").isNotNull())
+        .groupBy("store", "sale_date", "item")
+        .agg(F.count(F.lit(1)).alias("sales_count"))
+    )
+    w = Window.partitionBy("store", "sale_date").orderBy(F.col("sales_count").desc(), F.col("item").asc())
+    return counts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

@@ -104,18 +104,21 @@ def activity_type_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return games.activity_type_metrics(_clean_sessions(spark, tables_dir))
 
 
+def daily_session_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return games.daily_session_metrics(_clean_sessions(spark, tables_dir))
+
+
 # ----------------------------------------------------------- session history
 
 
 def upsert_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all exports into a new sessions table, merge them again, and read the table back."""
+    """Merge all exports into a new sessions table and read the table back."""
     from kpiforge.plans.sessions_table import merge_into_sessions_table, read_sessions_table
     from kpiforge.session import scratch_path
 
     path = scratch_path(spark, "sessions-table")
     exports = _sessions(spark, tables_dir)
     merge_into_sessions_table(spark, exports, path)
-    merge_into_sessions_table(spark, exports, path)
     return read_sessions_table(spark, path)
 
 
@@ -370,3 +373,15 @@ lv AS (
 SELECT GameID, max(level)::BIGINT AS peak, arg_min(t, (-level, t)) AS peak_at
 FROM lv GROUP BY GameID
 """
+
+DAILY_SESSION_METRICS_SQL = f"""
+WITH {CLEAN_CTE.strip()}
+SELECT CAST(timezone('UTC', StartTime) AS DATE) AS day, count(*)::BIGINT AS session_rows,
+       round(avg(SessionDuration))::DOUBLE AS Avg_SessionDuration_minutes,
+       round(avg(ExperiencePoints))::DOUBLE AS Avg_ExperiencePoints,
+       round(avg(AchievementsUnlocked))::DOUBLE AS Avg_AchievementsUnlocked,
+       round(avg(CurrencyEarned))::DOUBLE AS Avg_CurrencyEarned,
+       round(avg(CurrencySpent))::DOUBLE AS Avg_CurrencySpent,
+       round(avg(QuestsCompleted))::DOUBLE AS Avg_QuestsCompleted
+FROM clean_activities WHERE StartTime IS NOT NULL GROUP BY 1
+"""

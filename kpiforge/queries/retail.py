@@ -77,6 +77,10 @@ def order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.order_report(retail.revenue_by_item(_parsed(spark, tables_dir)))
 
 
+def daily_top_item_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.daily_top_item_per_store(_parsed(spark, tables_dir))
+
+
 # ------------------------------------------------------------ reference SQL
 
 PARSE_PURCHASES_SQL = f"""
@@ -196,3 +200,17 @@ ORDER_REPORT_SQL = f"""
 WITH totals AS ({REVENUE_BY_ITEM_SQL})
 SELECT row_number() OVER (ORDER BY item)::BIGINT AS pos, item, total_sales FROM totals ORDER BY pos
 """
+
+DAILY_TOP_ITEM_PER_STORE_SQL = f"""
+WITH {PARSED_CTE},
+counts AS (
+    SELECT ltrim(store, {WS}) AS store, TRY_CAST(date AS DATE) AS sale_date, ltrim(item, {WS}) AS item,
+           count(*)::BIGINT AS sales_count
+    FROM parsed
+    WHERE ltrim(store, {WS}) <> '' AND ltrim(item, {WS}) <> ''
+      AND regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(date AS DATE) IS NOT NULL
+    GROUP BY 1, 2, 3
+)
+SELECT store, sale_date, item, sales_count FROM counts
+QUALIFY row_number() OVER (PARTITION BY store, sale_date ORDER BY sales_count DESC, item) = 1
+"""

@@ -80,3 +80,22 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(zip_path)
     spark.conf.set(_SHIPPED_FLAG, "true")
+
+
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Settings that keep shuffle partitions near ``target_partition_bytes`` for an input size.
+
+    Shuffle partitions start at input size / target (at least 200) so no
+    partition outgrows executor memory before adaptive execution coalesces or
+    splits them; skewed partitions are split at five times the target.
+    """
+    partitions = max(200, int(input_bytes // target_partition_bytes) + 1)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(5 * target_partition_bytes),
+    }

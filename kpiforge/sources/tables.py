@@ -18,14 +18,14 @@ def conform(df: DataFrame, schema: T.StructType, what: str = "input") -> DataFra
 
     Fails when a named column is missing instead of binding columns by position.
     """
-    present = set(df.columns)
+    present = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
-        raise MissingColumnError(f"{what} lacks column(s) {missing}; has {df.columns}")
+        raise MissingColumnError(f"{what} lacks column(s) {missing}; has {list(present)}")
     cols = []
     for field in schema.fields:
         c = F.col(field.name)
-        if df.schema[field.name].dataType != field.dataType:
+        if present[field.name] != field.dataType:
             c = c.cast(field.dataType)
         cols.append(c.alias(field.name))
     return df.select(*cols)
