@@ -135,7 +135,9 @@ def _hourly_state(key, batches, state):
         seen.update(pdf["PlayerID"].tolist())
         deadline_ms = int(pdf["deadline_ms"].iloc[0])
     state.update((rows, sorted(seen), deadline_ms))
-    state.setTimeoutTimestamp(deadline_ms)
+    # In ExportedAt order the watermark never passes a window that still gets
+    # records; the clamp only keeps out-of-order input from failing the query.
+    state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame({"window_start": [window_start], "session_rows": [rows], "players": [len(seen)]})
 
 

@@ -16,6 +16,13 @@ from tests.test_jobs import write_log
 from tests.test_retail_golden import GOLDEN_LINES
 
 
+def in_export_order(folder):
+    """Give the export files modification times in their ExportedAt order, oldest first."""
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    for i, name in enumerate(parts):
+        os.utime(os.path.join(folder, name), (1_700_000_000 + i, 1_700_000_000 + i))
+
+
 @pytest.fixture(scope="module")
 def exports(spark, tmp_path_factory):
     """sf0.001 session records split into five export files in ExportedAt order."""
@@ -23,9 +30,11 @@ def exports(spark, tmp_path_factory):
     (
         read_player_sessions(spark, tables_dir("sf0.001"))
         .repartitionByRange(5, "ExportedAt")
+        .sortWithinPartitions("ExportedAt")
         .write.mode("overwrite")
         .parquet(folder)
     )
+    in_export_order(folder)
     return folder
 
 
@@ -82,7 +91,8 @@ def test_hourly_starts_respects_lateness(spark, scratch):
             df = df.withColumn(col, F.lit(None))
     full = df.select(*read_player_sessions(spark, tables_dir("sf0.001")).schema.fieldNames())
     full = spark.createDataFrame(full.collect(), read_player_sessions(spark, tables_dir("sf0.001")).schema)
-    full.repartitionByRange(3, "ExportedAt").write.parquet(folder)
+    full.repartitionByRange(3, "ExportedAt").sortWithinPartitions("ExportedAt").write.parquet(folder)
+    in_export_order(folder)
     got = session_streams.run_hourly_starts_stream(
         spark, folder, os.path.join(scratch, "out"), os.path.join(scratch, "cp"), files_per_batch=1
     ).collect()
