@@ -32,9 +32,16 @@ def recode_rating(games: DataFrame) -> DataFrame:
     return games.withColumn("Rating", recode_rating_col(F.col("Rating")))
 
 
-def dedupe_games(games: DataFrame) -> DataFrame:
-    """One row per GameID; when copies differ, which one survives is not fixed."""
-    return games.dropDuplicates(["GameID"])
+def dedupe_games(games: DataFrame, order_by: list | None = None) -> DataFrame:
+    """One row per GameID.
+
+    Without ``order_by`` any copy may survive when copies differ; with it, the
+    first copy in that order survives.
+    """
+    if not order_by:
+        return games.dropDuplicates(["GameID"])
+    w = Window.partitionBy("GameID").orderBy(*order_by)
+    return games.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def clean_games(games: DataFrame) -> DataFrame:
@@ -48,9 +55,7 @@ def smallest_copy_per_game(games: DataFrame) -> DataFrame:
     Unlike ``dedupe_games`` the survivor is fixed, so results built on it do not
     depend on which copy Spark meets first.
     """
-    order = [F.col(c).asc_nulls_last() for c in CATALOG_COLUMNS if c != "GameID"]
-    w = Window.partitionBy("GameID").orderBy(*order)
-    return games.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return dedupe_games(games, [F.col(c).asc_nulls_last() for c in CATALOG_COLUMNS if c != "GameID"])
 
 
 def conflicting_game_copies(games: DataFrame) -> DataFrame:

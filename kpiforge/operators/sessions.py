@@ -35,6 +35,16 @@ def upsert_sessions(records: DataFrame) -> DataFrame:
     )
 
 
+def latest_records(records: DataFrame, columns: list[str]) -> DataFrame:
+    """``upsert_sessions`` over only the given columns (plus SessionID and ExportedAt).
+
+    The latest record projected equals the projection of the latest record, and
+    projecting first lets the scan read only those columns.
+    """
+    keep = ["SessionID", "ExportedAt"] + [c for c in columns if c not in ("SessionID", "ExportedAt")]
+    return upsert_sessions(records.select(*keep))
+
+
 def merge_sessions(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of records into a sessions table keyed by SessionID, latest export wins."""
     return upsert_sessions(current.unionByName(batch))

@@ -134,20 +134,26 @@ def daily_game_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.daily_game_rank(_sessions(spark, tables_dir))
 
 
+def _latest(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return sessions.latest_records(_sessions(spark, tables_dir), list(columns))
+
+
 def player_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessions.player_lifetime_summary(sessions.upsert_sessions(_sessions(spark, tables_dir)))
+    latest = _latest(spark, tables_dir, "PlayerID", "StartTime", "EndTime", "CurrencyEarned", "CurrencySpent")
+    return sessions.player_lifetime_summary(latest)
 
 
 def top_players_by_experience(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    return sessions.top_players_by_experience(sessions.upsert_sessions(_sessions(spark, tables_dir)), k)
+    return sessions.top_players_by_experience(_latest(spark, tables_dir, "PlayerID", "ExperiencePoints"), k)
 
 
 def player_currency_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessions.player_currency_running_balance(sessions.upsert_sessions(_sessions(spark, tables_dir)))
+    latest = _latest(spark, tables_dir, "PlayerID", "StartTime", "CurrencyEarned", "CurrencySpent")
+    return sessions.player_currency_running_balance(latest)
 
 
 def concurrent_sessions_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessions.concurrent_sessions_peak(sessions.upsert_sessions(_sessions(spark, tables_dir)))
+    return sessions.concurrent_sessions_peak(_latest(spark, tables_dir, "GameID", "StartTime", "EndTime"))
 
 
 # ------------------------------------------------------------ reference SQL

@@ -67,13 +67,22 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headed CSV by header name into the declared column types.
 
     The header is read first; the declared schema is laid out in the file's
     column order and then enforced, so a reordered file reads correctly and a
-    missing or misnamed column fails instead of binding by position.
+    missing or misnamed column fails instead of binding by position.  Without a
+    schema the types are inferred, which costs an extra pass over the file.
     """
+    if schema is None:
+        return (
+            spark.read.option("header", "true")
+            .option("escape", '"')
+            .option("inferSchema", "true")
+            .option("timeZone", "UTC")
+            .csv(path)
+        )
     header = spark.read.option("header", "true").option("escape", '"').csv(path).columns
     declared = {f.name: f for f in schema.fields}
     missing = [name for name in declared if name not in header]

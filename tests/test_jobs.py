@@ -109,3 +109,23 @@ def test_job_fails_on_missing_column(spark, scratch):
     sessions.write.parquet(path)
     with pytest.raises(MissingColumnError):
         game_kpis.run_game_kpis(spark, table_path(tables_dir("sf0.001"), "game_catalog"), path, os.path.join(scratch, "o"))
+
+
+def test_generate_then_run_the_kpi_job_on_csv(spark, scratch):
+    from kpiforge.__main__ import main
+
+    data = os.path.join(scratch, "data")
+    written = main(["generate", "--out", data, "--games", "12", "--sessions", "2000", "--seed", "4", "--as-of", "2026-11-15"])
+    games = read_csv_table(spark, written["games"], schemas.GAME_CATALOG)
+    assert games.count() == 12
+    inferred = read_csv_table(spark, written["activities"])
+    assert inferred.count() == 2000 and dict(inferred.dtypes)["Level"] == "int"
+    sessions_back = read_csv_table(spark, written["activities"], schemas.SESSION_RECORD)
+    assert sessions_back.where(F.month("StartTime") != 11).count() == 0
+    out = os.path.join(scratch, "kpis")
+    kpis = main(["game-kpis", "--games", written["games"], "--sessions", written["activities"], "--out", out])
+    stacked = game_kpis.stack_kpis(spark, kpis).collect()
+    levels = {r.grp for r in stacked if r.report == "player_level_metrics"}
+    assert levels == {"Beginner", "Mid-Level", "Advanced", "Unknown"}
+    genres = {r.grp for r in stacked if r.report == "game_genre_metrics"}
+    assert genres <= {"MMO", "FPS", "RPG", "Adventure", "Strategy"}
