@@ -1,6 +1,9 @@
 """Approximate answers in bounded memory: distinct counts, quantiles, heavy hitters, samples.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
+* Distinct counts use Spark's DataSketches HLL (``hll_sketch_agg``): small
+  groups stay in an exact list of hashes, large ones use 2^14 four-bit
+  registers (about 0.8% standard error).  Sketches are binary and mergeable,
+  so per-export sketches can be kept and combined later.
 * Quantiles use Spark's ``percentile_approx``: each answer is a value of the
   group whose rank is within 1/accuracy of the group's size from the exact rank.
 * Heavy hitters use mergeable Misra-Gries summaries: every task keeps at most
@@ -20,15 +23,15 @@ from pyspark.sql import functions as F
 
 from kpiforge.functions.text import lstrip_ws
 
-# Relative standard deviation of the distinct-count sketch: 2^17 registers per group,
-# so small groups are counted almost exactly (register collisions are rare).
-DISTINCT_RSD = 0.004
+# log2 of the number of HLL registers per group (relative standard error 1.04/2^7).
+DISTINCT_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_per_group(df: DataFrame, group: str, value: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_per_group(df: DataFrame, group: str, value: str, out: str, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct ``value`` per ``group``; repeats never inflate it."""
-    return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("double").alias(out))
+    sketch = F.hll_sketch_agg(F.col(value), lg_k)
+    return df.groupBy(group).agg(F.hll_sketch_estimate(sketch).cast("double").alias(out))
 
 
 def approx_distinct_players_by_game(sessions: DataFrame) -> DataFrame:
