@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from kpiforge.operators import sketches
@@ -35,3 +36,51 @@ def test_quantile_is_a_value_near_the_rank(spark):
     df = spark.createDataFrame([("g", v) for v in values], "g string, v double")
     r = sketches.approx_quantiles(df, "g", "v", {"p50": 0.5, "p90": 0.9}).collect()[0]
     assert r.p50 in values and abs(r.p50 - 500) <= 10 and abs(r.p90 - 900) <= 10
+
+
+def _exact_sql(name):
+    from kpiforge.queries.sql_parts import PARSED_CTE, WS
+
+    return {
+        "players": "SELECT GameID, count(DISTINCT PlayerID) FROM player_sessions WHERE GameID IS NOT NULL GROUP BY 1",
+        "items": f"""WITH {PARSED_CTE} SELECT ltrim(store, {WS}), count(DISTINCT ltrim(item, {WS})) FROM parsed
+                     WHERE ltrim(store, {WS}) <> '' AND ltrim(item, {WS}) <> '' GROUP BY 1""",
+        "costs": f"""WITH {PARSED_CTE} SELECT ltrim(store, {WS}), cost_value FROM valid
+                     WHERE ltrim(store, {WS}) <> '' AND isfinite(cost_value)""",
+        "lines": f"""WITH {PARSED_CTE} SELECT ltrim(item, {WS}), count(*) FROM parsed
+                     WHERE ltrim(store, {WS}) <> '' AND ltrim(item, {WS}) <> '' GROUP BY 1""",
+    }[name]
+
+
+
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sketch_queries_meet_their_error_bounds(spark, scale):
+    import bisect
+    from collections import defaultdict
+
+    from kpiforge.queries import sketches as q
+    from tests.conftest import tables_dir
+    from tests.frames import duck_rows
+
+    folder = tables_dir(scale)
+    for fn, sql in [(q.approx_distinct_players_by_game, "players"), (q.approx_distinct_items_by_store, "items")]:
+        got = {r[0]: r[1] for r in fn(spark, folder).collect()}
+        exact = dict(duck_rows(folder, _exact_sql(sql))[1])
+        assert got.keys() == exact.keys()
+        assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    values = defaultdict(list)
+    for store, v in duck_rows(folder, _exact_sql("costs"))[1]:
+        values[store].append(v)
+    for r in q.approx_median_sale_by_store(spark, folder).collect():
+        xs = sorted(values[r.store])
+        n = len(xs)
+        lo, hi = bisect.bisect_left(xs, r.median_est), bisect.bisect_right(xs, r.median_est)
+        assert r.median_est in xs and lo - 0.01 * n - 1 <= 0.5 * n <= hi + 0.01 * n + 1
+    counts = dict(duck_rows(folder, _exact_sql("lines"))[1])
+    n = sum(counts.values())
+    hh = {r.item: r.count_est for r in q.approx_heavy_hitter_items(spark, folder).collect()}
+    assert {k for k, v in counts.items() if v > 0.002 * n} <= hh.keys()
+    assert not {k for k, v in counts.items() if v < 0.0015 * n} & hh.keys()
+    assert all(abs(v - counts[k]) <= 0.0005 * n for k, v in hh.items())
