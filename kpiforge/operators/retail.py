@@ -60,26 +60,36 @@ def project_sales(parsed: DataFrame) -> DataFrame:
 
     q1: (item, cost) for valid costs and a non-blank item; q3: (store, cost) for
     valid costs and a non-blank store; q4: (store, item, 1.0) for every parsed
-    line with both keys non-blank.
+    line with both keys non-blank.  One scan: each line yields up to three
+    entries, which are exploded.
     """
     ids = _ids(parsed)
-    store, item = lstrip_ws(F.col("store")), lstrip_ws(F.col("item"))
-    valid = is_valid_cost(F.col("cost"))
-    amount = cost_value_col(F.col("cost"))
-    base = parsed.select(
-        *ids, store.alias("store"), item.alias("item"), valid.alias("_valid"), amount.alias("_amount")
-    )
+    store, item = F.col("_store"), F.col("_item")
+    valid, amount = F.col("_valid"), F.col("_amount")
     null_text = F.lit(None).cast("string")
-    q1 = base.where(F.col("_valid") & (F.col("item") != "")).select(
-        F.lit("q1").alias("question"), *ids, null_text.alias("store"), "item", F.col("_amount").alias("amount")
+
+    def entry(question: str, keep: F.Column, s: F.Column, i: F.Column, a: F.Column) -> F.Column:
+        return F.when(
+            keep,
+            F.struct(F.lit(question).alias("question"), s.alias("store"), i.alias("item"), a.alias("amount")),
+        )
+
+    entries = F.array(
+        entry("q1", valid & (item != ""), null_text, item, amount),
+        entry("q3", valid & (store != ""), store, null_text, amount),
+        entry("q4", (store != "") & (item != ""), store, item, F.lit(1.0)),
     )
-    q3 = base.where(F.col("_valid") & (F.col("store") != "")).select(
-        F.lit("q3").alias("question"), *ids, "store", null_text.alias("item"), F.col("_amount").alias("amount")
+    base = parsed.select(
+        *ids,
+        lstrip_ws(F.col("store")).alias("_store"),
+        lstrip_ws(F.col("item")).alias("_item"),
+        is_valid_cost(F.col("cost")).alias("_valid"),
+        cost_value_col(F.col("cost")).alias("_amount"),
     )
-    q4 = base.where((F.col("store") != "") & (F.col("item") != "")).select(
-        F.lit("q4").alias("question"), *ids, "store", "item", F.lit(1.0).alias("amount")
+    return (
+        base.select(*ids, F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_e"))
+        .select(F.col("_e.question").alias("question"), *ids, "_e.store", "_e.item", "_e.amount")
     )
-    return q1.unionByName(q3).unionByName(q4)
 
 
 def revenue_by_item(parsed: DataFrame) -> DataFrame:
