@@ -31,8 +31,12 @@ def global_rank(
 
     ``method="rank"`` gives ties the same rank (1 plus the rows strictly before);
     ``method="row_number"`` numbers rows consecutively, for unique orderings.
-    The session must have a checkpoint directory (``spark.checkpoint.dir``).
+    The layout is checkpointed under the session's checkpoint directory
+    (``spark.checkpoint.dir``).
     """
+    from kpiforge.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     ranged = (
         df.repartitionByRange(_partitions(df, parts), *order)
         .withColumn("_part", F.spark_partition_id())
