@@ -16,7 +16,7 @@ from kpiforge import schemas
 from kpiforge.functions.codes import round_half_away
 from kpiforge.operators import games
 from kpiforge.sources.tables import conform
-from kpiforge.sources.writers import read_csv_table, write_parquet
+from kpiforge.sources.formats import read_csv_table, write_parquet
 
 OUTPUT_NAMES = {
     "session_metrics": "Session_metrics.parquet",

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from kpiforge.sources.synthetic import generate_activities, generate_games
-from kpiforge.sources.writers import write_csv_table
+from kpiforge.sources.formats import write_csv_table
 
 
 def run_generate_datasets(

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from kpiforge.operators import retail
 from kpiforge.sources.purchase_files import read_purchase_lines
-from kpiforge.sources.writers import read_tsv, write_parquet, write_tsv
+from kpiforge.sources.formats import read_tsv, write_parquet, write_tsv
 
 # Output schema of each answer as written.
 ANSWER_SCHEMAS = {

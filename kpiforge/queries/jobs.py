@@ -16,7 +16,7 @@ from kpiforge.plans.game_kpis import stack_kpis
 from kpiforge.session import scratch_path
 from kpiforge.sources import synthetic
 from kpiforge.sources.tables import read_game_catalog, read_player_sessions, read_purchase_log, table_path
-from kpiforge.sources.writers import read_csv_table, read_tsv, write_csv_table, write_parquet, write_tsv
+from kpiforge.sources.formats import read_csv_table, read_tsv, write_csv_table, write_parquet, write_tsv
 from kpiforge.queries import games as game_queries
 
 # Fixed parameters of the generator query, so its output is reproducible.

@@ -9,7 +9,7 @@ from kpiforge import schemas
 from kpiforge.functions.times import parse_utc_timestamp, utc_hour_start
 from kpiforge.operators import games
 from kpiforge.plans import game_kpis
-from kpiforge.sources.writers import write_parquet
+from kpiforge.sources.formats import write_parquet
 from kpiforge.streaming.runner import UpdateLog, overwrite_sink, run_available, run_with_stops
 
 

@@ -12,7 +12,7 @@ from kpiforge.plans import game_kpis, retail_reports
 from kpiforge.queries import games as game_queries
 from kpiforge.sources.purchase_files import read_purchase_files, read_purchase_lines
 from kpiforge.sources.tables import MissingColumnError, table_path
-from kpiforge.sources.writers import read_csv_table, read_tsv, write_csv_table, write_tsv
+from kpiforge.sources.formats import read_csv_table, read_tsv, write_csv_table, write_tsv
 from tests.conftest import tables_dir
 from tests.test_retail_golden import GOLDEN_LINES
 
