@@ -164,6 +164,9 @@ def player_currency_running_balance(latest: DataFrame, bucket_seconds: int = BUC
         )
         .where(F.col("StartTime").isNotNull())
         .withColumn("_bucket", _bucket(F.col("StartTime"), bucket_seconds))
+        # One shuffle of the rows: the bucket totals and the in-bucket window
+        # both run on this partitioning.
+        .repartition("PlayerID", "_bucket")
     )
     per_bucket = rows.groupBy("PlayerID", "_bucket").agg(F.sum("_delta").alias("_bucket_sum"))
     earlier = Window.partitionBy("PlayerID").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -205,10 +208,13 @@ def concurrent_sessions_peak(latest: DataFrame, bucket_seconds: int = BUCKET_SEC
         "GameID",
         F.explode(F.array(F.struct(F.col("_s").alias("t"), F.lit(1).alias("d")), F.struct(F.col("_e").alias("t"), F.lit(-1).alias("d")))).alias("ev"),
     ).select("GameID", F.col("ev.t").alias("t"), F.col("ev.d").alias("d"))
+    # One shuffle of the events: the per-instant sums, the bucket totals and the
+    # in-bucket window all run on this partitioning.
     instants = (
-        events.groupBy("GameID", "t")
+        events.withColumn("_bucket", _bucket(F.col("t"), bucket_seconds))
+        .repartition("GameID", "_bucket")
+        .groupBy("GameID", "_bucket", "t")
         .agg(F.sum("d").cast("long").alias("_delta"))
-        .withColumn("_bucket", _bucket(F.col("t"), bucket_seconds))
     )
     per_bucket = instants.groupBy("GameID", "_bucket").agg(F.sum("_delta").alias("_bucket_sum"))
     earlier = Window.partitionBy("GameID").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
