@@ -71,3 +71,44 @@ def generate_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
         as_of=GENERATOR_AS_OF,
     )
 
+
+
+# ------------------------------------------------------------ reference SQL
+
+def _stack(report: str, grp: str | None, sql: str, metrics: list[str]) -> str:
+    group = grp if grp else "NULL::VARCHAR"
+    return "\nUNION ALL\n".join(
+        f"SELECT '{report}' AS report, {group} AS grp, '{m}' AS metric, {m}::DOUBLE AS value FROM ({sql})"
+        for m in metrics
+    )
+
+
+RUN_GAME_KPIS_SQL = "\nUNION ALL\n".join(
+    [
+        _stack(
+            "session_metrics",
+            None,
+            game_queries.SESSION_METRICS_SQL,
+            [
+                "Avg_SessionDuration_minutes",
+                "Avg_ExperiencePoints",
+                "Avg_AchievementsUnlocked",
+                "Avg_CurrencyEarned",
+                "Avg_CurrencySpent",
+                "Avg_QuestsCompleted",
+            ],
+        ),
+        _stack(
+            "game_genre_metrics",
+            "Genre",
+            game_queries.GAME_GENRE_METRICS_SQL,
+            ["Avg_SessionDuration_minutes", "Total_QuestsCompleted", "Avg_Game_Length_minutes"],
+        ),
+        _stack(
+            "player_level_metrics",
+            "Level",
+            game_queries.PLAYER_LEVEL_METRICS_SQL,
+            ["Avg_EnemiesDefeated", "Avg_QuestsCompleted"],
+        ),
+    ]
+)
