@@ -288,3 +288,24 @@ def daily_top_item_per_store(parsed: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("store", "sale_date").orderBy(F.col("sales_count").desc(), F.col("item").asc())
     return counts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def refunds_by_store(parsed: DataFrame) -> DataFrame:
+    """Per non-blank store: refund lines (negative valid costs), refunded and sold amounts, refund share.
+
+    NaN costs are neither refunds nor sales.  ``refund_share`` is the refunded
+    amount over the sold amount, null when nothing was sold.
+    """
+    v = F.col("cost_value")
+    refund = v < 0
+    sale = (v > 0) & ~F.isnan(v)
+    return (
+        _valid_store_lines(parsed)
+        .groupBy("store")
+        .agg(
+            F.count(F.when(refund, F.lit(1))).alias("refund_lines"),
+            F.coalesce(F.sum(F.when(refund, -v)), F.lit(0.0)).alias("refunded"),
+            F.coalesce(F.sum(F.when(sale, v)), F.lit(0.0)).alias("sold"),
+        )
+        .withColumn("refund_share", F.when(F.col("sold") > 0, F.col("refunded") / F.col("sold")))
+    )

@@ -237,3 +237,30 @@ def concurrent_sessions_peak(latest: DataFrame, bucket_seconds: int = BUCKET_SEC
         F.col("_best.level").cast("long").alias("peak"),
         F.timestamp_micros(-F.col("_best.neg_t")).alias("peak_at"),
     )
+
+
+def weekly_retention_by_cohort(latest: DataFrame) -> DataFrame:
+    """Share of each weekly cohort that plays again in each later week.
+
+    A player's cohort is the UTC week (Monday start) of their first parsed
+    session start; a player is active in a week when a session starts in it.
+    One row per (cohort_week, week_offset) with active players, the cohort's
+    size and their ratio.  Work is on distinct (player, week) pairs.
+    """
+    start = parse_utc_timestamp(F.col("StartTime"))
+    weeks = (
+        latest.select("PlayerID", F.trunc(utc_date(start), "week").alias("week"))
+        .where(F.col("week").isNotNull())
+        .distinct()
+    )
+    cohorts = weeks.groupBy("PlayerID").agg(F.min("week").alias("cohort_week"))
+    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_players"))
+    active = (
+        weeks.join(cohorts, "PlayerID")
+        .select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
+        .groupBy("cohort_week", "week_offset")
+        .agg(F.count(F.lit(1)).alias("players"))
+    )
+    return active.join(sizes, "cohort_week").withColumn(
+        "retention", F.col("players") / F.col("cohort_players")
+    )

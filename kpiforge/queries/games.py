@@ -152,6 +152,10 @@ def player_currency_running_balance(spark: SparkSession, tables_dir: str) -> Dat
     return sessions.player_currency_running_balance(latest)
 
 
+def weekly_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.weekly_retention_by_cohort(_latest(spark, tables_dir, "PlayerID", "StartTime"))
+
+
 def concurrent_sessions_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.concurrent_sessions_peak(_latest(spark, tables_dir, "GameID", "StartTime", "EndTime"))
 
@@ -391,3 +395,19 @@ SELECT CAST(timezone('UTC', StartTime) AS DATE) AS day, count(*)::BIGINT AS sess
        round(avg(QuestsCompleted))::DOUBLE AS Avg_QuestsCompleted
 FROM clean_activities WHERE StartTime IS NOT NULL GROUP BY 1
 """
+
+WEEKLY_RETENTION_BY_COHORT_SQL = f"""
+WITH {LATEST_CTE.strip()},
+w AS (
+    SELECT DISTINCT PlayerID, CAST(date_trunc('week', timezone('UTC', {parse_time('StartTime')})) AS DATE) AS week
+    FROM latest WHERE {parse_time('StartTime')} IS NOT NULL
+),
+c AS (SELECT PlayerID, min(week) AS cohort_week FROM w GROUP BY 1),
+sizes AS (SELECT cohort_week, count(*)::BIGINT AS cohort_players FROM c GROUP BY 1),
+a AS (
+    SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS week_offset, count(*)::BIGINT AS players
+    FROM w JOIN c USING (PlayerID) GROUP BY 1, 2
+)
+SELECT a.cohort_week, a.week_offset, a.players, s.cohort_players, a.players / s.cohort_players AS retention
+FROM a JOIN sizes s USING (cohort_week)
+"""

@@ -81,6 +81,10 @@ def daily_top_item_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail.daily_top_item_per_store(_parsed(spark, tables_dir))
 
 
+def refunds_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.refunds_by_store(_parsed(spark, tables_dir))
+
+
 # ------------------------------------------------------------ reference SQL
 
 PARSE_PURCHASES_SQL = f"""
@@ -214,3 +218,15 @@ counts AS (
 SELECT store, sale_date, item, sales_count FROM counts
 QUALIFY row_number() OVER (PARTITION BY store, sale_date ORDER BY sales_count DESC, item) = 1
 """
+
+REFUNDS_BY_STORE_SQL = f"""
+WITH {PARSED_CTE}
+SELECT ltrim(store, {WS}) AS store,
+       count(*) FILTER (WHERE cost_value < 0)::BIGINT AS refund_lines,
+       coalesce(sum(-cost_value) FILTER (WHERE cost_value < 0), 0) AS refunded,
+       coalesce(sum(cost_value) FILTER (WHERE cost_value > 0 AND NOT isnan(cost_value)), 0) AS sold,
+       CASE WHEN coalesce(sum(cost_value) FILTER (WHERE cost_value > 0 AND NOT isnan(cost_value)), 0) > 0
+            THEN coalesce(sum(-cost_value) FILTER (WHERE cost_value < 0), 0)
+                 / sum(cost_value) FILTER (WHERE cost_value > 0 AND NOT isnan(cost_value)) END AS refund_share
+FROM valid WHERE ltrim(store, {WS}) <> '' GROUP BY 1
+"""

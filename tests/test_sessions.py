@@ -110,3 +110,20 @@ def test_sessions_table_merges_idempotently(spark, scratch):
     assert sorted(map(tuple, read_sessions_table(spark, path).collect())) == once
     by_id = {r[0]: r for r in once}
     assert by_id["a"][4] == "z" and by_id["b"][2] is None
+
+
+def test_retention_is_independent_of_the_session_time_zone(spark):
+    base = dt.datetime(2026, 10, 1)
+    # Made-up sessions: p1 starts Sunday 23:30 UTC, so its cohort is the week of Monday 2026-09-28.
+    rows = [
+        ("a", "p1", "g", "2026-10-04T23:30:00", None, None, None, base),
+        ("b", "p1", "g", "2026-10-05T00:30:00", None, None, None, base),
+        ("c", "p2", "g", "2026-10-05T10:00:00", None, None, None, base),
+    ]
+    df = spark.createDataFrame(rows, COLUMNS)
+    results = []
+    for zone in ("UTC", "Pacific/Auckland"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        results.append(sorted((str(r.cohort_week), r.week_offset, r.players, r.cohort_players) for r in sessions.weekly_retention_by_cohort(df).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1] == [("2026-09-28", 0, 1, 1), ("2026-09-28", 1, 1, 1), ("2026-10-05", 0, 1, 1)]
