@@ -117,14 +117,17 @@ def run_upsert_stream(
 
 
 HOURLY_STATE = "session_rows long, players array<string>, deadline_ms long"
-HOURLY_OUTPUT = "window_start timestamp, session_rows long, players long"
+HOURLY_OUTPUT = "window_start timestamp, slice int, session_rows long, players long"
+# Each window's players are split over this many slices by a hash of PlayerID, so
+# no single state row holds all of a busy hour's players.
+PLAYER_SLICES = 8
 
 
 def _hourly_state(key, batches, state):
-    """Per hour window: count records and keep the set of players until the window's deadline."""
+    """Per (hour window, player slice): count records and keep the slice's players until the deadline."""
     import pandas as pd
 
-    (window_start,) = key
+    window_start, slice_no = key
     if state.hasTimedOut:
         state.remove()
         return
@@ -138,17 +141,22 @@ def _hourly_state(key, batches, state):
     # In ExportedAt order the watermark never passes a window that still gets
     # records; the clamp only keeps out-of-order input from failing the query.
     state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame({"window_start": [window_start], "session_rows": [rows], "players": [len(seen)]})
+    yield pd.DataFrame(
+        {"window_start": [window_start], "slice": [slice_no], "session_rows": [rows], "players": [len(seen)]}
+    )
 
 
-def hourly_starts(exports: DataFrame, allowed_lateness_hours: float = 6.0) -> DataFrame:
-    """Records and distinct players per UTC hour of parsed start, as a stateful stream.
+def hourly_starts(
+    exports: DataFrame, allowed_lateness_hours: float = 6.0, player_slices: int = PLAYER_SLICES
+) -> DataFrame:
+    """Records and distinct players per (UTC hour of parsed start, player slice), as a stateful stream.
 
     A record counts only when its ExportedAt is at most the allowed lateness after
     its window's end; the rule depends on the record alone, so batching cannot
     change the answer.  The watermark follows ExportedAt (the arrival order), and
     a window's state is dropped once the watermark passes its deadline, after
-    which no record can count for it.
+    which no record can count for it.  A player always falls in the same slice,
+    so a window's distinct players are the sum over its slices.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -162,9 +170,10 @@ def hourly_starts(exports: DataFrame, allowed_lateness_hours: float = 6.0) -> Da
         .where(F.col("window_start").isNotNull())
         .withColumn("deadline_ms", F.unix_millis(F.col("window_start")) + F.lit((3600 + lateness_s) * 1000))
         .where(F.unix_millis(F.col("ExportedAt")) <= F.col("deadline_ms"))
+        .withColumn("slice", F.pmod(F.xxhash64(F.col("PlayerID")), F.lit(player_slices)).cast("int"))
         .withWatermark("ExportedAt", "0 seconds")
     )
-    counted = rows.groupBy("window_start").applyInPandasWithState(
+    counted = rows.groupBy("window_start", "slice").applyInPandasWithState(
         _hourly_state, HOURLY_OUTPUT, HOURLY_STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
     return counted.withColumn("window_end", F.col("window_start") + F.make_dt_interval(hours=F.lit(1)))
@@ -179,7 +188,11 @@ def run_hourly_starts_stream(
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Hourly starts over the export files; returns the final count per window."""
-    log = UpdateLog(out_path, ["window_start"])
+    log = UpdateLog(out_path, ["window_start", "slice"])
     stream = hourly_starts(session_exports(spark, exports_folder, files_per_batch), allowed_lateness_hours)
     run_available(stream, log.write, checkpoint, "update")
-    return log.read(spark).select("window_start", "window_end", "session_rows", "players")
+    return (
+        log.read(spark)
+        .groupBy("window_start", "window_end")
+        .agg(F.sum("session_rows").alias("session_rows"), F.sum("players").alias("players"))
+    )
