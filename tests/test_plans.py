@@ -28,3 +28,24 @@ def test_filters_reach_the_scan(spark):
     df = game_queries.unknown_game_sessions(spark, tables_dir("sf0.01"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in text
+
+
+def test_running_balance_never_windows_a_whole_player(spark):
+    import re
+
+    df = game_queries.player_currency_running_balance(spark, tables_dir("sf0.01"))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in text.split("\n") if "Window [" in line]
+    row_windows = [w for w in windows if "_delta" in w]
+    assert row_windows and all(re.search(r"\[PlayerID#\d+, _bucket#\d+L?\]", w) for w in row_windows)
+
+
+def test_retail_and_kpi_paths_stay_in_the_jvm(spark):
+    for df in (
+        retail_queries.revenue_by_item(spark, tables_dir("sf0.01")),
+        retail_queries.store_item_sales_summary(spark, tables_dir("sf0.01")),
+        game_queries.session_metrics(spark, tables_dir("sf0.01")),
+        game_queries.concurrent_sessions_peak(spark, tables_dir("sf0.01")),
+    ):
+        text = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in text and "MapInPandas" not in text and "FlatMapGroupsInPandas" not in text
