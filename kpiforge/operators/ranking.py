@@ -14,12 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _partitions(df: DataFrame, parts: int | None) -> int:
-    if parts:
-        return parts
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def global_rank(
     df: DataFrame,
     order: list[Column],
@@ -37,11 +31,10 @@ def global_rank(
     from kpiforge.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
-    ranged = (
-        df.repartitionByRange(_partitions(df, parts), *order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    # Without an explicit count, adaptive execution may merge neighbouring ranges,
+    # which keeps them contiguous.
+    spread = df.repartitionByRange(parts, *order) if parts else df.repartitionByRange(*order)
+    ranged = spread.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
