@@ -24,15 +24,13 @@ def upsert_sessions(records: DataFrame) -> DataFrame:
 
     Records equal in SessionID and ExportedAt are copies, so the pick is fixed.
     Merging in any batches, or a batch twice, gives the same table because the
-    result depends only on the set of records.  The pick is an aggregate, so
-    repeats collapse in each task before the shuffle.
+    result depends only on the set of records.  The pick is a top-1 per
+    session, for which Spark keeps one row per session in each task before the
+    shuffle; columns not used later are pruned from the scan.
     """
-    others = [c for c in records.columns if c != "SessionID"]
-    return (
-        records.groupBy("SessionID")
-        .agg(F.max_by(F.struct(*others), F.col("ExportedAt")).alias("_latest"))
-        .select("SessionID", *[F.col(f"_latest.{c}").alias(c) for c in others])
-    )
+    w = Window.partitionBy("SessionID").orderBy(F.col("ExportedAt").desc())
+    cols = ["SessionID"] + [c for c in records.columns if c != "SessionID"]
+    return records.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
 
 
 def latest_records(records: DataFrame, columns: list[str]) -> DataFrame:
@@ -178,11 +176,10 @@ def player_currency_running_balance(latest: DataFrame, bucket_seconds: int = BUC
         .orderBy("StartTime", "SessionID")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return rows.join(carried, ["PlayerID", "_bucket"]).select(
-        "PlayerID",
-        "SessionID",
-        "StartTime",
-        (F.col("_carry") + F.sum("_delta").over(inside)).alias("balance"),
+    # The in-bucket sums come first; their sort order also serves the join.
+    local = rows.withColumn("_local", F.sum("_delta").over(inside))
+    return local.join(carried, ["PlayerID", "_bucket"]).select(
+        "PlayerID", "SessionID", "StartTime", (F.col("_carry") + F.col("_local")).alias("balance")
     )
 
 
@@ -190,10 +187,13 @@ def concurrent_sessions_peak(latest: DataFrame, bucket_seconds: int = BUCKET_SEC
     """Per game, the most sessions in progress at one instant and the first instant it happens.
 
     A session is in progress on [start, end).  Starts add one and ends take one
-    away; deltas are summed per (game, instant) first, so an end and a start at
-    the same instant cancel before the level is read.  The level after each
-    instant is a running sum, split into (game, hour-bucket) pieces as in
-    ``player_currency_running_balance``.
+    away, and an end and a start at the same instant cancel before the level is
+    read.  Events are split into (game, hour-bucket) pieces: inside a bucket a
+    running sum over instants gives the level relative to the bucket's start,
+    and each bucket keeps only its highest relative level (earliest instant
+    first) and its total change.  A window over
+    those per-bucket rows adds the level carried in from earlier buckets, so
+    the instants themselves are never joined or sorted per game.
     """
     s = (
         latest.select(
@@ -206,36 +206,49 @@ def concurrent_sessions_peak(latest: DataFrame, bucket_seconds: int = BUCKET_SEC
     )
     events = s.select(
         "GameID",
-        F.explode(F.array(F.struct(F.col("_s").alias("t"), F.lit(1).alias("d")), F.struct(F.col("_e").alias("t"), F.lit(-1).alias("d")))).alias("ev"),
+        F.explode(
+            F.array(
+                F.struct(F.col("_s").alias("t"), F.lit(1).alias("d")),
+                F.struct(F.col("_e").alias("t"), F.lit(-1).alias("d")),
+            )
+        ).alias("ev"),
     ).select("GameID", F.col("ev.t").alias("t"), F.col("ev.d").alias("d"))
-    # One shuffle of the events: the per-instant sums, the bucket totals and the
-    # in-bucket window all run on this partitioning.
-    instants = (
+    # One shuffle of the events: the in-bucket window and the per-bucket summary
+    # both run on this partitioning.  A range frame gives every event at an
+    # instant the level after all of that instant's deltas, so ends and starts
+    # at the same instant cancel without a separate per-instant sum.
+    inside = (
+        Window.partitionBy("GameID", "_bucket")
+        .orderBy("t")
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    per_bucket = (
         events.withColumn("_bucket", _bucket(F.col("t"), bucket_seconds))
         .repartition("GameID", "_bucket")
-        .groupBy("GameID", "_bucket", "t")
-        .agg(F.sum("d").cast("long").alias("_delta"))
+        .withColumn("_local", F.sum("d").over(inside))
+        .groupBy("GameID", "_bucket")
+        .agg(
+            F.sum("d").cast("long").alias("_bucket_sum"),
+            F.max(
+                F.struct(
+                    F.col("_local").cast("long").alias("_local"),
+                    (-F.unix_micros(F.col("t"))).alias("neg_t"),
+                )
+            ).alias("_best"),
+        )
     )
-    per_bucket = instants.groupBy("GameID", "_bucket").agg(F.sum("_delta").alias("_bucket_sum"))
     earlier = Window.partitionBy("GameID").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(
-        "GameID", "_bucket", F.coalesce(F.sum("_bucket_sum").over(earlier), F.lit(0)).alias("_carry")
-    )
-    inside = (
-        Window.partitionBy("GameID", "_bucket").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    levels = instants.join(carried, ["GameID", "_bucket"]).select(
-        "GameID", "t", (F.col("_carry") + F.sum("_delta").over(inside)).alias("level")
-    )
-    # The peak and its first instant: max of (level, -time) per game, which a plain
-    # aggregate computes with partial aggregation.
-    best = levels.groupBy("GameID").agg(
-        F.max(F.struct(F.col("level"), (-F.unix_micros(F.col("t"))).alias("neg_t"))).alias("_best")
+    candidates = per_bucket.select(
+        "GameID",
+        (F.coalesce(F.sum("_bucket_sum").over(earlier), F.lit(0)) + F.col("_best._local")).alias("level"),
+        F.col("_best.neg_t").alias("neg_t"),
     )
+    # The peak and its first instant: max of (level, -time) per game.
+    best = candidates.groupBy("GameID").agg(F.max(F.struct("level", "neg_t")).alias("_peak"))
     return best.select(
         "GameID",
-        F.col("_best.level").cast("long").alias("peak"),
-        F.timestamp_micros(-F.col("_best.neg_t")).alias("peak_at"),
+        F.col("_peak.level").cast("long").alias("peak"),
+        F.timestamp_micros(-F.col("_peak.neg_t")).alias("peak_at"),
     )
 
 
