@@ -31,6 +31,9 @@ def global_rank(
     from kpiforge.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
+    # Materialise the input first: range partitioning samples its input in a
+    # separate job, which would otherwise recompute everything upstream.
+    df = df.checkpoint(eager=True)
     # Without an explicit count, adaptive execution may merge neighbouring ranges,
     # which keeps them contiguous.
     spread = df.repartitionByRange(parts, *order) if parts else df.repartitionByRange(*order)
@@ -61,8 +64,9 @@ def revenue_share(totals: DataFrame, key: str = "item", value: str = "total_sale
     v = F.col(value)
     finite = totals.where(~F.isnan(v) & (v != float("inf")) & (v != float("-inf")))
     ranked = global_rank(finite, [v.desc()], out_col="rank", method="rank")
-    # The grand total is one row; it is joined on a constant key and broadcast.
-    grand = finite.agg(F.sum(value).alias("_total")).withColumn("_k", F.lit(1))
+    # The grand total is one row, taken from the ranked (checkpointed) rows; it is
+    # joined on a constant key and broadcast.
+    grand = ranked.agg(F.sum(value).alias("_total")).withColumn("_k", F.lit(1))
     return (
         ranked.withColumn("_k", F.lit(1))
         .join(F.broadcast(grand), "_k")

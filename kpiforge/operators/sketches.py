@@ -106,12 +106,19 @@ def heavy_hitters(items: DataFrame, phi: float = 0.002, eps: float = 0.0005) ->
     Every item with more than phi*N rows is returned, and none with fewer than
     (phi - eps)*N.  ``items`` has one ``item`` column.
     """
-    from kpiforge.session import ship_package
+    from kpiforge.session import checkpoint_root, ship_package
 
     ship_package(items.sparkSession)
+    checkpoint_root(items.sparkSession)
     capacity = int(math.ceil(1.0 / eps))
     summaries = items.select("item").mapInPandas(_misra_gries(capacity), "item string, count long, rows long")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
+    # At most ``capacity`` rows per task; materialised once so the row total and
+    # the counters come from the same single pass over the items.
+    merged = (
+        summaries.groupBy("item")
+        .agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
+        .checkpoint(eager=True)
+    )
     total = merged.where(F.col("item").isNull()).select(F.col("rows").alias("_n"), F.lit(1).alias("_k"))
     counts = merged.where(F.col("item").isNotNull()).withColumn("_k", F.lit(1))
     return (
