@@ -53,17 +53,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/kpiforge-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED_FLAG = "kpiforge.shipped"
+_SHIPPED_APPS: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``kpiforge`` importable on executors, once per session.
+    """Make ``kpiforge`` importable on executors, once per Spark application.
 
     Plans that run Python on executors (pandas functions) pickle references to
-    this package.  When it is not installed on the executors, a zip of it is
-    added with ``addPyFile``, which Spark distributes to every executor.
+    this package.  A zip of it is added with ``addPyFile``, which Spark
+    distributes to every executor, including ones that join later.
     """
-    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED_APPS:
         return
     import os
     import zipfile
@@ -78,8 +79,8 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(zip_path)
-    spark.conf.set(_SHIPPED_FLAG, "true")
+    sc.addPyFile(zip_path)
+    _SHIPPED_APPS.add(sc.applicationId)
 
 
 def sizing_conf(input_bytes: int, target_partition_bytes: int = 128 << 20) -> dict[str, str]:
