@@ -61,6 +61,24 @@ def write_tsv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_tsv(spark, path, result.schema)
 
 
+def run_generate_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generate a synthetic catalog and sessions as large as the folder's tables, as CSV.
+
+    The sizes come from the tables (distinct catalog games, session records), so
+    the synthetic copy matches the real volumes.  Returns the generated session
+    records read back from their CSV by header name.
+    """
+    from kpiforge import schemas
+    from kpiforge.plans.generate import run_generate_datasets as generate_job
+
+    n_sessions = read_player_sessions(spark, tables_dir).count()
+    n_games = read_game_catalog(spark, tables_dir).select("GameID").distinct().count()
+    written = generate_job(
+        spark, scratch_path(spark, "generated"), max(n_games, 1), n_sessions, GENERATOR_SEED, GENERATOR_AS_OF
+    )
+    return read_csv_table(spark, written["activities"], schemas.SESSION_RECORD)
+
+
 def generate_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generate session records for the catalog's games with fixed seed and month."""
     return synthetic.generate_activities(

@@ -18,10 +18,13 @@ def conform(df: DataFrame, schema: T.StructType, what: str = "input") -> DataFra
 
     Fails when a named column is missing instead of binding columns by position.
     """
-    present = {f.name: f.dataType for f in df.schema.fields}
+    fields = df.schema.fields
+    present = {f.name: f.dataType for f in fields}
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingColumnError(f"{what} lacks column(s) {missing}; has {list(present)}")
+    if [(f.name, f.dataType) for f in fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     cols = []
     for field in schema.fields:
         c = F.col(field.name)
