@@ -23,6 +23,8 @@ from kpiforge.functions.text import cost_value_col, is_valid_cost, lstrip_ws, st
 from kpiforge.schemas import PURCHASE_FIELDS
 
 ID_COLUMNS = ("file_name", "byte_offset")
+# A sale date is valid when it is YYYY-MM-DD text naming a real calendar day.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _ids(df: DataFrame) -> list[str]:
@@ -253,9 +255,6 @@ def payment_mix_by_store(parsed: DataFrame) -> DataFrame:
     return mix.withColumn("share", F.col("lines") / F.sum("lines").over(w))
 
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-
-
 def daily_revenue_by_store(parsed: DataFrame) -> DataFrame:
     """Revenue and valid lines per store and sale date (the date written in the line)."""
     sale_date = F.when(F.col("date").rlike(DATE_PATTERN), F.col("date").try_cast("date"))

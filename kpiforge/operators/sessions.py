@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.times import duration_minutes, parse_utc_timestamp, utc_date
-from kpiforge.schemas import PLAYER_SESSIONS
 
-SESSION_COLUMNS = [f.name for f in PLAYER_SESSIONS.fields]
 BUCKET_SECONDS = 3600
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kpiforge.operators import games, sessions
 from kpiforge.queries.sql_parts import CLEAN_CTE, LATEST_CTE, duration, rating_case, parse_time
