@@ -10,6 +10,12 @@ from kpiforge.sources.purchase_files import split_file_lines
 from kpiforge.streaming.runner import UpdateLog, overwrite_sink, run_available, run_with_stops
 
 
+PARSED_SCHEMA = (
+    "file_name string, byte_offset bigint, date string, time string, store string, item string, "
+    "cost string, payment string"
+)
+
+
 def purchase_line_stream(spark: SparkSession, files_glob: str, files_per_batch: int = 1) -> DataFrame:
     """Lines of newly landed log files, one row per line, newline removed."""
     return (
@@ -102,4 +108,4 @@ def run_file_ingest(
     run_with_stops(
         lambda: purchase_file_stream(spark, files_glob, root, files_per_batch), write, checkpoint, "append", stops=stops
     )
-    return spark.read.parquet(table_path).drop("batch_id")
+    return table.read(spark, PARSED_SCHEMA)

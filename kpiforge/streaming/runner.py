@@ -45,11 +45,15 @@ class UpdateLog:
         )
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        """The newest row per key: by the given ordering, then by the latest batch."""
+        """The newest row per key: by the given ordering, then by the latest batch.
+
+        With ``schema``, a log that has no batch yet reads as an empty table.
+        """
         try:
             log = spark.read.parquet(self.path)
-        except Exception:
-            if schema is None:
+        except Exception as err:
+            missing = "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err)
+            if schema is None or not missing:
                 raise
             return spark.createDataFrame([], schema)
         order = list(self.newest_first) + [F.col("batch_id").desc()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kpiforge import schemas
 from kpiforge.functions.times import parse_utc_timestamp, utc_hour_start
@@ -113,11 +114,15 @@ def run_upsert_stream(
     run_with_stops(
         lambda: session_exports(spark, exports_folder, files_per_batch), write, checkpoint, "append", stops=stops
     )
-    return log.read(spark).select(*UPSERT_COLUMNS)
+    schema = T.StructType([schemas.PLAYER_SESSIONS[c] for c in UPSERT_COLUMNS])
+    return log.read(spark, schema).select(*UPSERT_COLUMNS)
 
 
 HOURLY_STATE = "session_rows long, players array<string>, deadline_ms long"
 HOURLY_OUTPUT = "window_start timestamp, slice int, session_rows long, players long"
+HOURLY_LOG_SCHEMA = (
+    "window_start timestamp, slice int, session_rows long, players long, window_end timestamp"
+)
 # Each window's players are split over this many slices by a hash of PlayerID, so
 # no single state row holds all of a busy hour's players.
 PLAYER_SLICES = 8
@@ -192,7 +197,7 @@ def run_hourly_starts_stream(
     stream = hourly_starts(session_exports(spark, exports_folder, files_per_batch), allowed_lateness_hours)
     run_available(stream, log.write, checkpoint, "update")
     return (
-        log.read(spark)
+        log.read(spark, HOURLY_LOG_SCHEMA)
         .groupBy("window_start", "window_end")
         .agg(F.sum("session_rows").alias("session_rows"), F.sum("players").alias("players"))
     )
