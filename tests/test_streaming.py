@@ -115,3 +115,20 @@ def test_retail_streams_and_ingest_equal_batch(spark, scratch):
     )
     assert table.count() == parsed.count()
     assert table.select("file_name", "byte_offset").distinct().count() == parsed.count()
+
+
+def test_streams_with_no_files_give_empty_tables(spark, scratch):
+    exports = os.path.join(scratch, "exports")
+    os.makedirs(exports)
+    assert session_streams.run_upsert_stream(
+        spark, exports, os.path.join(scratch, "t"), os.path.join(scratch, "cp1"), stops=0
+    ).count() == 0
+    assert session_streams.run_hourly_starts_stream(
+        spark, exports, os.path.join(scratch, "h"), os.path.join(scratch, "cp2")
+    ).count() == 0
+    logs = os.path.join(scratch, "logs")
+    os.makedirs(logs)
+    assert purchase_streams.run_file_ingest(
+        spark, os.path.join(logs, "*"), logs, os.path.join(scratch, "i"), os.path.join(scratch, "r"),
+        os.path.join(scratch, "cp3"), stops=0,
+    ).count() == 0
