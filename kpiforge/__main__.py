@@ -1,8 +1,11 @@
-"""Command line for the three jobs, for use with spark-submit.
+"""Command line for the three jobs.
 
-    spark-submit --py-files kpiforge.zip -m kpiforge game-kpis --games G --sessions S --out O [--format csv]
+    python -m kpiforge game-kpis --games G --sessions S --out O [--format csv]
     python -m kpiforge retail-reports --log LOG_FOLDER --out OUT_FOLDER
     python -m kpiforge generate --out OUT_FOLDER --games 50 --sessions 100000 --seed 0 --as-of 2026-12-01
+
+On a cluster, zip the package and submit this file:
+    spark-submit --py-files kpiforge.zip kpiforge/__main__.py game-kpis ...
 """
 
 from __future__ import annotations

@@ -129,3 +129,22 @@ def test_generate_then_run_the_kpi_job_on_csv(spark, scratch):
     assert levels == {"Beginner", "Mid-Level", "Advanced", "Unknown"}
     genres = {r.grp for r in stacked if r.report == "game_genre_metrics"}
     assert genres <= {"MMO", "FPS", "RPG", "Adventure", "Strategy"}
+
+
+def test_retail_reports_command_line(spark, scratch):
+    from kpiforge.__main__ import main
+
+    log = os.path.join(scratch, "log")
+    write_log(log, {"incoming/2024-03-01/till-00000.tsv": GOLDEN_LINES})
+    written = main(["retail-reports", "--log", log, "--out", os.path.join(scratch, "out")])
+    q4 = {(r.store, r.item, r.sales_count) for r in retail_reports.read_answer(spark, written["q4"], "q4").collect()}
+    assert q4 == {("Austin", "Toys", 2), ("Boston", "Music", 2), ("Chicago", "Garden", 1)}
+
+
+def test_sizing_settings_scale_with_input():
+    from kpiforge.session import sizing_conf
+
+    small, large = sizing_conf(1 << 30), sizing_conf(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20) + 1
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
