@@ -40,8 +40,9 @@ REJECTS_NAME = "rejects"
 
 
 def _ordered(df: DataFrame) -> DataFrame:
-    """Answers are delivered in ascending key order, as a reducer would emit them."""
-    return df.orderBy(*[F.col(c).asc() for c in df.columns if c in ("store", "item")][:1])
+    """Deliver an answer in ascending order of its first key column (store, else item)."""
+    key = "store" if "store" in df.columns else "item"
+    return df.orderBy(F.col(key).asc())
 
 
 def run_retail_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:

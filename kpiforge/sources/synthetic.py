@@ -79,7 +79,8 @@ def generate_games(spark: SparkSession, n: int = 50, seed: int = 0, as_of: dt.da
     """``n`` games: UUID key, publisher, rating, genre, length 0-99 and a release day
     within the ten years before ``as_of``."""
     as_of = as_of or dt.date.today()
-    start = as_of.replace(year=as_of.year - 10) if not (as_of.month == 2 and as_of.day == 29) else as_of.replace(year=as_of.year - 10, day=28)
+    # Ten years back; 29 February falls back to the 28th in a non-leap year.
+    start = as_of.replace(year=as_of.year - 10, day=min(as_of.day, 28) if as_of.month == 2 else as_of.day)
     span = (as_of - start).days
     return spark.range(n).select(
         _uuid4(seed, "GameID").alias("GameID"),
