@@ -91,13 +91,14 @@ def run_with_stops(
     stops: int = 2,
     timeout_s: float = 120.0,
 ) -> int:
-    """Run a stream, stopping it after its first progress ``stops`` times, then to the end.
+    """Run a stream, stopping it ``stops`` times before letting it run to the end.
 
-    Every restart resumes from the checkpoint; a batch cut off by a stop is
-    replayed with the same id.  Returns the number of starts.
+    Stops alternate between the middle of a running batch and the gap after a
+    finished one.  Every restart resumes from the checkpoint; a batch cut off by
+    a stop is replayed with the same id.  Returns the number of starts.
     """
     starts = 0
-    for _ in range(stops):
+    for i in range(stops):
         query: StreamingQuery = (
             stream_factory()
             .writeStream.outputMode(output_mode)
@@ -107,9 +108,14 @@ def run_with_stops(
             .start()
         )
         starts += 1
+        mid_batch = i % 2 == 0
         deadline = time.time() + timeout_s
-        while query.isActive and not query.recentProgress and time.time() < deadline:
-            time.sleep(0.05)
+        while query.isActive and time.time() < deadline:
+            if mid_batch and query.status.get("isTriggerActive"):
+                break
+            if not mid_batch and query.recentProgress:
+                break
+            time.sleep(0.02)
         query.stop()
     run_available(stream_factory(), sink, checkpoint, output_mode)
     return starts + 1
