@@ -1,9 +1,9 @@
 """A sessions table keyed by SessionID, merged from export batches.
 
 Each merge writes a new version folder (``version=N``) holding the merged table
-and never rewrites the version it read, so a failed merge leaves the previous
-version intact and readers always see a complete version.  The latest version is
-found from the table's file listing, without reading data.
+and never rewrites the version it read.  A version counts only once Spark has
+written its ``_SUCCESS`` marker, so a merge that dies half-way leaves readers on
+the previous version, and the retry writes past the partial folder.
 """
 
 from __future__ import annotations
@@ -17,14 +17,29 @@ from kpiforge.operators.sessions import merge_sessions, upsert_sessions
 _VERSION = re.compile(r"/version=(\d+)/")
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """The highest version number present at ``path``, or None for a new table."""
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers that have data files at ``path``, newest first."""
     try:
         files = spark.read.parquet(path).inputFiles()
     except Exception:
-        return None
-    versions = [int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m]
-    return max(versions) if versions else None
+        return []
+    return sorted({int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m}, reverse=True)
+
+
+def _committed(spark: SparkSession, path: str, version: int) -> bool:
+    try:
+        spark.read.text(f"{path.rstrip('/')}/version={version}/_SUCCESS").count()
+        return True
+    except Exception:
+        return False
+
+
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """The highest committed version number at ``path``, or None for a new table."""
+    for version in _versions(spark, path):
+        if _committed(spark, path, version):
+            return version
+    return None
 
 
 def read_sessions_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -41,6 +56,8 @@ def merge_into_sessions_table(spark: SparkSession, batch: DataFrame, path: str)
     """
     current = read_sessions_table(spark, path)
     merged = upsert_sessions(batch) if current is None else merge_sessions(current, batch.select(*current.columns))
-    version = 0 if current is None else latest_version(spark, path) + 1
+    # Past every folder present, committed or not, so a partial one is never reused.
+    versions = _versions(spark, path)
+    version = versions[0] + 1 if versions else 0
     merged.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/version={version}")
     return version

@@ -127,3 +127,20 @@ def test_retention_is_independent_of_the_session_time_zone(spark):
         results.append(sorted((str(r.cohort_week), r.week_offset, r.players, r.cohort_players) for r in sessions.weekly_retention_by_cohort(df).collect()))
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert results[0] == results[1] == [("2026-09-28", 0, 1, 1), ("2026-09-28", 1, 1, 1), ("2026-10-05", 0, 1, 1)]
+
+
+def test_sessions_table_ignores_a_half_written_version(spark, scratch):
+    import os
+
+    from kpiforge.plans.sessions_table import latest_version, merge_into_sessions_table, read_sessions_table
+
+    base = dt.datetime(2026, 10, 1)
+    batch = spark.createDataFrame([("a", "p", "g", "x", "y", 1.0, 1.0, base)], COLUMNS)
+    path = f"{scratch}/sessions"
+    merge_into_sessions_table(spark, batch, path)
+    # A merge that died before committing: data files but no _SUCCESS marker.
+    spark.read.parquet(f"{path}/version=0").write.parquet(f"{path}/version=1")
+    os.remove(f"{path}/version=1/_SUCCESS")
+    assert latest_version(spark, path) == 0
+    assert merge_into_sessions_table(spark, batch, path) == 2
+    assert read_sessions_table(spark, path).count() == 1
