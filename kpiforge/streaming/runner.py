@@ -28,12 +28,27 @@ def overwrite_sink(path: str) -> Callable[[DataFrame, int], None]:
 
 
 class UpdateLog:
-    """An append-only log of keyed updates, one partition per micro-batch."""
+    """An append-only log of keyed updates, one partition per micro-batch.
 
-    def __init__(self, path: str, keys: list[str], newest_first: list | None = None):
+    Reads resolve the newest row per key.  ``snapshot`` writes the resolved
+    table to a new folder; a log opened with that snapshot as its base reads the
+    snapshot plus only the batches written after it, so read cost stops growing
+    with the log's history.  Nothing is deleted.
+    """
+
+    def __init__(
+        self,
+        path: str,
+        keys: list[str],
+        newest_first: list | None = None,
+        base_path: str | None = None,
+        base_batch: int | None = None,
+    ):
         self.path = path.rstrip("/")
         self.keys = keys
         self.newest_first = newest_first or []
+        self.base_path = base_path
+        self.base_batch = base_batch
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         (
@@ -53,14 +68,40 @@ class UpdateLog:
             log = spark.read.parquet(self.path)
         except Exception as err:
             missing = "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err)
-            if schema is None or not missing:
+            if (schema is None and self.base_path is None) or not missing:
                 raise
+            log = None
+        if self.base_path is not None:
+            base = spark.read.parquet(self.base_path)
+            if log is None:
+                return base.drop("batch_id")
+            log = base.unionByName(log.where(F.col("batch_id") > F.lit(self.base_batch)))
+        elif log is None:
             return spark.createDataFrame([], schema)
         order = list(self.newest_first) + [F.col("batch_id").desc()]
         w = Window.partitionBy(*self.keys).orderBy(*order)
         return log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
 
 
+def snapshot(spark: SparkSession, log: UpdateLog, target: str) -> UpdateLog:
+    """Write ``log``'s resolved table to ``target`` and return a log based on it.
+
+    The returned log reads the snapshot plus the batches after the last one the
+    snapshot holds; the stream keeps writing to the same log folder.
+    """
+    current = spark.read.parquet(log.path)
+    if log.base_path is not None:
+        current = spark.read.parquet(log.base_path).unionByName(
+            current.where(F.col("batch_id") > F.lit(log.base_batch))
+        )
+    last = current.agg(F.max("batch_id")).first()[0]
+    order = list(log.newest_first) + [F.col("batch_id").desc()]
+    w = Window.partitionBy(*log.keys).orderBy(*order)
+    resolved = current.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    resolved.write.mode("errorifexists").parquet(target)
+    return UpdateLog(log.path, log.keys, log.newest_first, base_path=target, base_batch=last)
+
+
 def run_available(
     stream: DataFrame,
     sink: Callable[[DataFrame, int], None],

@@ -132,3 +132,16 @@ def test_streams_with_no_files_give_empty_tables(spark, scratch):
         spark, os.path.join(logs, "*"), logs, os.path.join(scratch, "i"), os.path.join(scratch, "r"),
         os.path.join(scratch, "cp3"), stops=0,
     ).count() == 0
+
+
+def test_update_log_snapshot_reads_the_same(spark, scratch):
+    from kpiforge.streaming.runner import UpdateLog, snapshot
+
+    log = UpdateLog(os.path.join(scratch, "log"), ["k"], [F.col("v").desc()])
+    log.write(spark.createDataFrame([("a", 1), ("b", 5)], "k string, v long"), 0)
+    log.write(spark.createDataFrame([("a", 3)], "k string, v long"), 1)
+    based = snapshot(spark, log, os.path.join(scratch, "snap"))
+    assert sorted(map(tuple, based.read(spark).collect())) == sorted(map(tuple, log.read(spark).collect()))
+    log.write(spark.createDataFrame([("b", 2), ("c", 7)], "k string, v long"), 2)
+    assert sorted(map(tuple, based.read(spark).collect())) == [("a", 3), ("b", 5), ("c", 7)]
+    assert sorted(map(tuple, log.read(spark).collect())) == [("a", 3), ("b", 5), ("c", 7)]
