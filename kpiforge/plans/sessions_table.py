@@ -27,8 +27,9 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def _committed(spark: SparkSession, path: str, version: int) -> bool:
+    """True when the version's ``_SUCCESS`` marker exists (creating a reader checks the path)."""
     try:
-        spark.read.text(f"{path.rstrip('/')}/version={version}/_SUCCESS").count()
+        spark.read.text(f"{path.rstrip('/')}/version={version}/_SUCCESS")
         return True
     except Exception:
         return False
