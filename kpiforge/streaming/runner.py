@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,6 +84,25 @@ class UpdateLog:
         return log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start a stateful query with ``partitions`` state partitions (default: the cluster's cores).
+
+    A streaming query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in its
+    checkpoint; batch-sized defaults such as 200 would give every micro-batch
+    hundreds of near-empty state tasks.  The session setting is restored after
+    the query has started.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def snapshot(spark: SparkSession, log: UpdateLog, target: str) -> UpdateLog:
     """Write ``log``'s resolved table to ``target`` and return a log based on it.
 
@@ -118,7 +138,8 @@ def run_available(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    query = writer.start()
+    with state_partitions(stream.sparkSession):
+        query = writer.start()
     query.awaitTermination()
     if query.exception():
         raise query.exception()
@@ -140,14 +161,15 @@ def run_with_stops(
     """
     starts = 0
     for i in range(stops):
-        query: StreamingQuery = (
-            stream_factory()
-            .writeStream.outputMode(output_mode)
-            .foreachBatch(sink)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+        stream = stream_factory()
+        with state_partitions(stream.sparkSession):
+            query: StreamingQuery = (
+                stream.writeStream.outputMode(output_mode)
+                .foreachBatch(sink)
+                .option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True)
+                .start()
+            )
         starts += 1
         mid_batch = i % 2 == 0
         deadline = time.time() + timeout_s
