@@ -58,5 +58,11 @@ def main(argv: list[str] | None = None) -> dict[str, str]:
     return written
 
 
-if __name__ == "__main__":
+def cli() -> int:
+    """Console entry point: run the job and exit with status 0."""
     main()
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(cli())
