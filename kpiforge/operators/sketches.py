@@ -46,7 +46,9 @@ def approx_distinct_items_by_store(parsed: DataFrame) -> DataFrame:
     return approx_distinct_per_group(keyed, "store", "item", "items_est")
 
 
-def approx_quantiles(df: DataFrame, group: str, value: str, probs: dict[str, float], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def approx_quantiles(
+    df: DataFrame, group: str, value: str, probs: dict[str, float], accuracy: int = QUANTILE_ACCURACY
+) -> DataFrame:
     """Approximate quantiles of ``value`` per ``group``; columns named by ``probs`` keys."""
     q = F.percentile_approx(F.col(value), list(probs.values()), accuracy)
     return df.groupBy(group).agg(q.alias("_q")).select(

@@ -62,7 +62,8 @@ def run_retail_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -> d
         written[q] = path
     rejects_path = f"{out_dir}/{REJECTS_NAME}"
     rejects = retail.purchase_line_rejects(lines)
-    write_tsv(rejects.select(*[c for c in ("file_name", "byte_offset", "line", "reason") if c in rejects.columns]), rejects_path)
+    kept = [c for c in ("file_name", "byte_offset", "line", "reason") if c in rejects.columns]
+    write_tsv(rejects.select(*kept), rejects_path)
     written[REJECTS_NAME] = rejects_path
     return written
 
@@ -86,8 +87,20 @@ def read_answer(spark: SparkSession, path: str, question: str) -> DataFrame:
 def stack_answers(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     """The four written answers read back as (report, store, item, value)."""
     null = F.lit(None).cast("string")
-    q1 = read_answer(spark, written["q1"], "q1").select(F.lit("q1").alias("report"), null.alias("store"), "item", F.col("total_sales").alias("value"))
-    q2 = read_answer(spark, written["q2"], "q2").select(F.lit("q2").alias("report"), null.alias("store"), "item", F.col("total_sales").alias("value"))
-    q3 = read_answer(spark, written["q3"], "q3").select(F.lit("q3").alias("report"), "store", null.alias("item"), F.col("avg_sale").alias("value"))
-    q4 = read_answer(spark, written["q4"], "q4").select(F.lit("q4").alias("report"), "store", "item", F.col("sales_count").cast("double").alias("value"))
-    return q1.unionByName(q2).unionByName(q3).unionByName(q4)
+    columns = {
+        # answer: (store column, item column, value column)
+        "q1": (null, F.col("item"), F.col("total_sales")),
+        "q2": (null, F.col("item"), F.col("total_sales")),
+        "q3": (F.col("store"), null, F.col("avg_sale")),
+        "q4": (F.col("store"), F.col("item"), F.col("sales_count").cast("double")),
+    }
+    parts = [
+        read_answer(spark, written[q], q).select(
+            F.lit(q).alias("report"), store.alias("store"), item.alias("item"), value.alias("value")
+        )
+        for q, (store, item, value) in columns.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
