@@ -275,3 +275,35 @@ def weekly_retention_by_cohort(latest: DataFrame) -> DataFrame:
     return active.join(sizes, "cohort_week").withColumn(
         "retention", F.col("players") / F.col("cohort_players")
     )
+
+
+def weekly_game_churn(latest: DataFrame) -> DataFrame:
+    """Per game and UTC week (Monday start): active players and those not back the next week.
+
+    A player is active for a game in a week when a session of that game starts
+    in it.  Churned players are active in the week and not in the following one.
+    The last week present has no following week to judge and is left out.
+    Work is on distinct (game, player, week) triples and one anti-join.
+    """
+    start = parse_utc_timestamp(F.col("StartTime"))
+    active = (
+        latest.select("GameID", "PlayerID", F.trunc(utc_date(start), "week").alias("week"))
+        .where(F.col("GameID").isNotNull() & F.col("week").isNotNull())
+        .distinct()
+    )
+    last_week = active.agg(F.max("week").alias("_last")).withColumn("_k", F.lit(1))
+    next_week = active.select("GameID", "PlayerID", F.date_sub(F.col("week"), 7).alias("week"))
+    churned = active.join(next_week, ["GameID", "PlayerID", "week"], "left_anti").withColumn("_churned", F.lit(1))
+    flagged = active.join(churned, ["GameID", "PlayerID", "week"], "left")
+    return (
+        flagged.withColumn("_k", F.lit(1))
+        # The last week is one row; it is joined on a constant key and broadcast.
+        .join(F.broadcast(last_week), "_k")
+        .where(F.col("week") < F.col("_last"))
+        .groupBy("GameID", "week")
+        .agg(
+            F.count(F.lit(1)).alias("active_players"),
+            F.count("_churned").alias("churned_players"),
+        )
+        .withColumn("churn_rate", F.col("churned_players") / F.col("active_players"))
+    )

@@ -155,6 +155,10 @@ def weekly_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFram
     return sessions.weekly_retention_by_cohort(_latest(spark, tables_dir, "PlayerID", "StartTime"))
 
 
+def weekly_game_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.weekly_game_churn(_latest(spark, tables_dir, "GameID", "PlayerID", "StartTime"))
+
+
 def concurrent_sessions_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.concurrent_sessions_peak(_latest(spark, tables_dir, "GameID", "StartTime", "EndTime"))
 
@@ -410,3 +414,23 @@ a AS (
 SELECT a.cohort_week, a.week_offset, a.players, s.cohort_players, a.players / s.cohort_players AS retention
 FROM a JOIN sizes s USING (cohort_week)
 """
+
+WEEKLY_GAME_CHURN_SQL = f"""
+WITH {LATEST_CTE.strip()},
+a AS (
+    SELECT DISTINCT GameID, PlayerID,
+           CAST(date_trunc('week', timezone('UTC', {parse_time('StartTime')})) AS DATE) AS week
+    FROM latest WHERE GameID IS NOT NULL AND {parse_time('StartTime')} IS NOT NULL
+),
+flagged AS (
+    SELECT a.*, NOT EXISTS (
+        SELECT 1 FROM a b WHERE b.GameID = a.GameID AND b.PlayerID = a.PlayerID AND b.week = a.week + 7
+    ) AS churned
+    FROM a
+)
+SELECT GameID, week, count(*)::BIGINT AS active_players,
+       count(*) FILTER (WHERE churned)::BIGINT AS churned_players,
+       count(*) FILTER (WHERE churned) / count(*) AS churn_rate
+FROM flagged WHERE week < (SELECT max(week) FROM a)
+GROUP BY 1, 2
+"""
