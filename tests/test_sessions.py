@@ -9,6 +9,8 @@ COLUMNS = "SessionID string, PlayerID string, GameID string, StartTime string, E
 
 
 def make_rows(n=400, seed=5):
+    """Session records made up for the test: a hot player and a hot game, bad start texts, zero,
+    negative and long sessions, and sessions that touch or start together."""
     rng = random.Random(seed)
     base = dt.datetime(2026, 10, 1)
     rows = []
