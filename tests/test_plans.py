@@ -10,12 +10,17 @@ def plan(df):
 
 
 def test_genre_kpi_broadcasts_catalog_and_prunes(spark):
+    import re
+
     df = game_queries.game_genre_metrics(spark, tables_dir("sf0.01"))
     df.collect()
     text = df._jdf.queryExecution().toString()
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
-    assert "ExperiencePoints" not in text.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in text else True
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*player_sessions", text)
+    assert scans
+    read = {re.sub(r"#\d+L?", "", c) for c in scans[0].split(",")}
+    assert read == {"GameID", "StartTime", "EndTime", "QuestsCompleted"}
 
 
 def test_top_item_per_store_limits_groups_before_shuffle(spark):
