@@ -54,3 +54,12 @@ def test_retail_and_kpi_paths_stay_in_the_jvm(spark):
     ):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in text and "MapInPandas" not in text and "FlatMapGroupsInPandas" not in text
+
+
+def test_retail_questions_read_only_the_line(spark):
+    import re
+
+    df = retail_queries.revenue_by_item(spark, tables_dir("sf0.01"))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", text)
+    assert [re.sub(r"#\d+L?", "", c) for c in scans] == ["line"]
