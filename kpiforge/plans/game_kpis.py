@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kpiforge import schemas
 from kpiforge.functions.codes import round_half_away
 from kpiforge.operators import games
+from kpiforge.plans.concurrent import write_concurrently
 from kpiforge.sources.tables import conform
 from kpiforge.sources.formats import read_csv_table, write_parquet
 
@@ -107,11 +108,9 @@ def run_game_kpis(
     partials_path = f"{out_dir.rstrip('/')}/{PARTIALS_NAME}"
     write_parquet(session_partials(games.clean_activities(records)), partials_path)
     partials = spark.read.parquet(partials_path)
-    written = {}
-    for report, df in kpis_from_partials(partials, catalog).items():
-        path = f"{out_dir.rstrip('/')}/{OUTPUT_NAMES[report]}"
-        write_parquet(df, path)
-        written[report] = path
+    kpis = kpis_from_partials(partials, catalog)
+    written = {report: f"{out_dir.rstrip('/')}/{OUTPUT_NAMES[report]}" for report in kpis}
+    write_concurrently({written[report]: df for report, df in kpis.items()}, write_parquet)
     return written
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from kpiforge.operators import retail
 from kpiforge.sources.purchase_files import read_purchase_lines
+from kpiforge.plans.concurrent import write_concurrently
 from kpiforge.sources.formats import read_tsv, write_parquet, write_tsv
 
 # Output schema of each answer as written.
@@ -55,16 +56,12 @@ def run_retail_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -> d
     summary_path = f"{out_dir}/{SUMMARY_NAME}"
     write_parquet(retail.store_item_sales_summary(retail.parse_purchases(lines)), summary_path)
     answers = retail.answers_from_summary(spark.read.parquet(summary_path))
-    written = {}
-    for q, df in answers.items():
-        path = f"{out_dir}/{q}"
-        write_tsv(_ordered(df.select(*ANSWER_SCHEMAS[q].fieldNames())), path)
-        written[q] = path
-    rejects_path = f"{out_dir}/{REJECTS_NAME}"
+    outputs = {q: _ordered(df.select(*ANSWER_SCHEMAS[q].fieldNames())) for q, df in answers.items()}
     rejects = retail.purchase_line_rejects(lines)
     kept = [c for c in ("file_name", "byte_offset", "line", "reason") if c in rejects.columns]
-    write_tsv(rejects.select(*kept), rejects_path)
-    written[REJECTS_NAME] = rejects_path
+    outputs[REJECTS_NAME] = rejects.select(*kept)
+    written = {name: f"{out_dir}/{name}" for name in outputs}
+    write_concurrently({written[name]: df for name, df in outputs.items()}, write_tsv)
     return written
 
 
