@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.llm.common import executors_ready, only, stored, utf8
@@ -301,7 +301,11 @@ def find_repeats(texts: DataFrame, length: int = MIN_BYTES, gram: int = GRAM) ->
     many = sliced.where(F.col("bytes") > ANCHOR_BYTES).select("anchor", "context", "data", "copies")
     windows = many.mapInArrow(_window_keys(length), "anchor long, context long, low int, window long, copies long")
     twice = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1")
-    found = found.union(windows.join(twice, "window").select("anchor", "context", "low", F.col("low").alias("high")))
+    # Neighbouring windows become one range: they differ from their position in order by the same number.
+    in_order = Window.partitionBy("anchor", "context").orderBy("low")
+    ranges = windows.join(twice, "window").withColumn("range", F.col("low") - F.row_number().over(in_order))
+    ranges = ranges.groupBy("anchor", "context", "range").agg(F.min("low").alias("low"), F.max("low").alias("high"))
+    found = found.union(ranges.drop("range"))
 
     repeats = whole.union(found)
     return runs.join(repeats, ["anchor", "context"]).select(
