@@ -21,7 +21,7 @@ WINDOW = 13
 """Consecutive words that make a match; a shorter item must occur whole."""
 SLOP = 2
 """Places by which each word of a near match may be off."""
-SEGMENT_WORDS = 1_000_000
+SEGMENT_WORDS = 500_000
 """A segment is closed once it has this many words; it may end with a longer document."""
 BLOCK_BYTES = 4 << 20
 """Benchmark text looked up at once."""
