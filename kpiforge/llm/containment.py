@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiforge.llm.common import executors_ready, only
+from kpiforge.llm.common import executors_ready, only, stored
 from kpiforge.llm.shingles import shingle_hashes
 
 SHINGLE = 5
@@ -87,6 +87,8 @@ def with_following(docs: DataFrame, parts: int) -> DataFrame:
         "head",
         F.coalesce(F.lag("part").over(around), F.max("part").over(Window.partitionBy())).alias("before"),
     )
+    # Written first, so that Spark knows how small this is and leaves the texts where they are for the join.
+    heads = stored(heads, "range-heads")
     same = (F.col("part") == F.col("head_part")) & F.col("doc_id").eqNullSafe(F.col("head"))
     seen = F.array(F.struct(F.col("part"), F.lit(False).alias("extra")), F.struct(F.col("before").alias("part"), F.lit(True).alias("extra")))
     placed = dealt.join(heads, same, "left").select("doc_id", "text", F.explode(seen).alias("at")).where("at.part is not null")
