@@ -34,7 +34,7 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """(a, b) links to (node, root): each linked node and the smallest node it reaches.
 
-    Nodes without links do not appear.  Repeated links, self-links and links in
+    Nodes that are their own root do not appear.  Repeated links, self-links and links in
     both directions are fine; an empty table gives an empty result.
     """
     links = stored(links.where(F.col("a") != F.col("b")).distinct(), "links")
