@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators import retail
 from kpiforge.sources.purchase_files import split_file_lines
-from kpiforge.streaming.runner import UpdateLog, overwrite_sink, run_available, run_with_stops
+from kpiforge.streaming.runner import Run, UpdateLog, overwrite_sink, run_available, run_to_end
 
 
 PARSED_SCHEMA = (
@@ -21,6 +21,7 @@ def purchase_line_stream(spark: SparkSession, files_glob: str, files_per_batch:
     return (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("lineSep", "\n")
         .load(files_glob)
         .withColumnRenamed("value", "line")
     )
@@ -47,8 +48,8 @@ def run_retail_stream(
     """Keep Q1, Q3 or Q4 current as files land; returns the answer after the last file.
 
     Q1 and Q3 are streaming aggregations written whole each batch.  Q4 keeps the
-    running line count per (store, item) as streaming state; each batch ranks
-    those counts and rewrites each store's best seller.
+    running line count per (store, item) as streaming state; each batch adds only
+    the counts it changed to an update log, and reading ranks the newest ones.
     """
     lines = purchase_line_stream(spark, files_glob, files_per_batch)
     if question == "q1":
@@ -57,11 +58,9 @@ def run_retail_stream(
         run_available(avg_sale_by_store_stream(lines), overwrite_sink(out_path), checkpoint)
     elif question == "q4":
         counts = retail.sales_count_by_store_item(retail.parse_purchases(lines))
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            retail.top_per_group(batch).write.mode("overwrite").parquet(out_path)
-
-        run_available(counts, write, checkpoint)
+        log = UpdateLog(out_path, ["store", "item"])
+        run_available(counts, log.write, checkpoint, "update")
+        return retail.top_per_group(log.read(spark, counts.schema))
     else:
         raise ValueError(f"no streaming form for {question}")
     return spark.read.parquet(out_path)
@@ -86,8 +85,8 @@ def run_file_ingest(
     table_path: str,
     rejects_path: str,
     checkpoint: str,
-    stops: int = 2,
     files_per_batch: int = 1,
+    run: Run = run_to_end,
 ) -> DataFrame:
     """Parse every landed file once into a table of purchase fields, rejects aside.
 
@@ -105,7 +104,5 @@ def run_file_ingest(
         rejects.write(retail.purchase_line_rejects(batch), batch_id)
         batch.unpersist()
 
-    run_with_stops(
-        lambda: purchase_file_stream(spark, files_glob, root, files_per_batch), write, checkpoint, "append", stops=stops
-    )
+    run(lambda: purchase_file_stream(spark, files_glob, root, files_per_batch), write, checkpoint, "append")
     return table.read(spark, PARSED_SCHEMA)

@@ -12,13 +12,11 @@ a lost executor) rewrites the same output instead of adding to it:
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 
 def overwrite_sink(path: str) -> Callable[[DataFrame, int], None]:
@@ -84,9 +82,15 @@ class UpdateLog:
         return log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
 
 
+STATE_PARTITIONS = "spark.kpiforge.statePartitions"
+
+
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None = None):
-    """Start a stateful query with ``partitions`` state partitions (default: the cluster's cores).
+def state_partitions(spark: SparkSession):
+    """Start a stateful query with as many state partitions as the setting ``STATE_PARTITIONS`` says.
+
+    Set it for the largest state and cluster that the query will ever have.  Without it
+    the cores present at the first start decide, which may be few under dynamic allocation.
 
     A streaming query fixes its number of state partitions from
     ``spark.sql.shuffle.partitions`` when it first starts and keeps it in its
@@ -96,7 +100,7 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
     """
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    spark.conf.set(key, spark.conf.get(STATE_PARTITIONS, str(spark.sparkContext.defaultParallelism)))
     try:
         yield
     finally:
@@ -145,40 +149,12 @@ def run_available(
         raise query.exception()
 
 
-def run_with_stops(
-    stream_factory: Callable[[], DataFrame],
-    sink: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    output_mode: str = "complete",
-    stops: int = 2,
-    timeout_s: float = 120.0,
-) -> int:
-    """Run a stream, stopping it ``stops`` times before letting it run to the end.
-
-    Stops alternate between the middle of a running batch and the gap after a
-    finished one.  Every restart resumes from the checkpoint; a batch cut off by
-    a stop is replayed with the same id.  Returns the number of starts.
-    """
-    starts = 0
-    for i in range(stops):
-        stream = stream_factory()
-        with state_partitions(stream.sparkSession):
-            query: StreamingQuery = (
-                stream.writeStream.outputMode(output_mode)
-                .foreachBatch(sink)
-                .option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True)
-                .start()
-            )
-        starts += 1
-        mid_batch = i % 2 == 0
-        deadline = time.time() + timeout_s
-        while query.isActive and time.time() < deadline:
-            if mid_batch and query.status.get("isTriggerActive"):
-                break
-            if not mid_batch and query.recentProgress:
-                break
-            time.sleep(0.02)
-        query.stop()
-    run_available(stream_factory(), sink, checkpoint, output_mode)
-    return starts + 1
+Run = Callable[[Callable[[], DataFrame], Callable[[DataFrame, int], None], str, str], None]
+"""Runs a stream: (makes the stream, sink, checkpoint folder, output mode)."""
+
+
+def run_to_end(
+    make_stream: Callable[[], DataFrame], sink: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str
+) -> None:
+    """Process everything available now; started again, it goes on from the checkpoint."""
+    run_available(make_stream(), sink, checkpoint, output_mode)

@@ -11,7 +11,7 @@ from kpiforge.functions.times import parse_utc_timestamp, utc_hour_start
 from kpiforge.operators import games
 from kpiforge.plans import game_kpis
 from kpiforge.sources.formats import write_parquet
-from kpiforge.streaming.runner import UpdateLog, overwrite_sink, run_available, run_with_stops
+from kpiforge.streaming.runner import Run, UpdateLog, overwrite_sink, run_available, run_to_end
 
 
 def session_exports(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -52,16 +52,16 @@ def run_kpi_stream(
     return spark.read.parquet(out_path)
 
 
-def session_kpis_with_restarts(
+def run_session_kpis(
     spark: SparkSession,
     exports_folder: str,
     catalog: DataFrame,
     out_dir: str,
     checkpoint: str,
-    stops: int = 2,
     files_per_batch: int = 1,
+    run: Run = run_to_end,
 ) -> dict[str, str]:
-    """The three KPIs as one long-running stream that is stopped and restarted.
+    """The three KPIs as one long-running stream that may be stopped and restarted at any time.
 
     State is the per (level band, GameID) table of sums and counts; every batch
     rewrites it and the three KPI outputs from it, so a replayed batch after a
@@ -82,7 +82,7 @@ def session_kpis_with_restarts(
         exports = session_exports(spark, exports_folder, files_per_batch)
         return game_kpis.session_partials(games.clean_activities(exports))
 
-    run_with_stops(factory, write, checkpoint, "complete", stops=stops)
+    run(factory, write, checkpoint, "complete")
     return outputs
 
 
@@ -94,8 +94,8 @@ def run_upsert_stream(
     exports_folder: str,
     table_path: str,
     checkpoint: str,
-    stops: int = 1,
     files_per_batch: int = 1,
+    run: Run = run_to_end,
 ) -> DataFrame:
     """Merge each batch of exports into a sessions table keyed by SessionID.
 
@@ -111,9 +111,7 @@ def run_upsert_stream(
 
         log.write(upsert_sessions(batch.select(*UPSERT_COLUMNS)), batch_id)
 
-    run_with_stops(
-        lambda: session_exports(spark, exports_folder, files_per_batch), write, checkpoint, "append", stops=stops
-    )
+    run(lambda: session_exports(spark, exports_folder, files_per_batch), write, checkpoint, "append")
     schema = T.StructType([schemas.PLAYER_SESSIONS[c] for c in UPSERT_COLUMNS])
     return log.read(spark, schema).select(*UPSERT_COLUMNS)
 
@@ -124,8 +122,13 @@ HOURLY_LOG_SCHEMA = (
     "window_start timestamp, slice int, session_rows long, players long, window_end timestamp"
 )
 # Each window's players are split over this many slices by a hash of PlayerID, so
-# no single state row holds all of a busy hour's players.
+# no single state row holds all of a busy hour's players.  Raise it with the number of
+# players an hour may have; a running stream keeps the number it was started with.
 PLAYER_SLICES = 8
+# How far behind the newest ExportedAt a record may arrive.  Spark drops records at or
+# before the watermark, so without a delay a batch would lose those that share the time
+# of the last one.
+ARRIVAL_DELAY_MINUTES = 60
 
 
 def _hourly_state(key, batches, state):
@@ -152,13 +155,17 @@ def _hourly_state(key, batches, state):
 
 
 def hourly_starts(
-    exports: DataFrame, allowed_lateness_hours: float = 6.0, player_slices: int = PLAYER_SLICES
+    exports: DataFrame,
+    allowed_lateness_hours: float = 6.0,
+    player_slices: int = PLAYER_SLICES,
+    arrival_delay_minutes: int = ARRIVAL_DELAY_MINUTES,
 ) -> DataFrame:
     """Records and distinct players per (UTC hour of parsed start, player slice), as a stateful stream.
 
     A record counts only when its ExportedAt is at most the allowed lateness after
     its window's end; the rule depends on the record alone, so batching cannot
-    change the answer.  The watermark follows ExportedAt (the arrival order), and
+    change the answer.  The watermark follows ExportedAt (the arrival order) at
+    ``arrival_delay_minutes``, and
     a window's state is dropped once the watermark passes its deadline, after
     which no record can count for it.  A player always falls in the same slice,
     so a window's distinct players are the sum over its slices.
@@ -176,7 +183,7 @@ def hourly_starts(
         .withColumn("deadline_ms", F.unix_millis(F.col("window_start")) + F.lit((3600 + lateness_s) * 1000))
         .where(F.unix_millis(F.col("ExportedAt")) <= F.col("deadline_ms"))
         .withColumn("slice", F.pmod(F.xxhash64(F.col("PlayerID")), F.lit(player_slices)).cast("int"))
-        .withWatermark("ExportedAt", "0 seconds")
+        .withWatermark("ExportedAt", f"{arrival_delay_minutes} minutes")
     )
     counted = rows.groupBy("window_start", "slice").applyInPandasWithState(
         _hourly_state, HOURLY_OUTPUT, HOURLY_STATE, "update", GroupStateTimeout.EventTimeTimeout

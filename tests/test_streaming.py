@@ -12,6 +12,7 @@ from kpiforge.streaming import purchases as purchase_streams
 from kpiforge.streaming import sessions as session_streams
 from tests.conftest import tables_dir
 from tests.frames import assert_same_rows
+from tests.stops import with_stops
 from tests.test_jobs import write_log
 from tests.test_retail_golden import GOLDEN_LINES
 
@@ -56,8 +57,8 @@ def test_restarted_kpi_stream_equals_one_run(spark, exports, scratch):
     from kpiforge.plans.game_kpis import stack_kpis
 
     catalog = read_game_catalog(spark, tables_dir("sf0.001"))
-    outputs = session_streams.session_kpis_with_restarts(
-        spark, exports, catalog, os.path.join(scratch, "out"), os.path.join(scratch, "cp"), stops=3
+    outputs = session_streams.run_session_kpis(
+        spark, exports, catalog, os.path.join(scratch, "out"), os.path.join(scratch, "cp"), run=with_stops(3)
     )
     batch = games.clean_activities(read_player_sessions(spark, tables_dir("sf0.001")))
     expected = games.session_metrics(batch).collect()[0]
@@ -67,7 +68,7 @@ def test_restarted_kpi_stream_equals_one_run(spark, exports, scratch):
 
 def test_upsert_stream_equals_batch_upsert(spark, exports, scratch):
     got = session_streams.run_upsert_stream(
-        spark, exports, os.path.join(scratch, "t"), os.path.join(scratch, "cp"), stops=2
+        spark, exports, os.path.join(scratch, "t"), os.path.join(scratch, "cp"), run=with_stops(2)
     )
     expected = sessions.upsert_sessions(read_player_sessions(spark, tables_dir("sf0.001"))).select(*got.columns)
     assert_same_rows(got.collect(), expected.collect())
@@ -100,6 +101,36 @@ def test_hourly_starts_respects_lateness(spark, scratch):
     assert by_window == {10: (2, 2), 17: (1, 1)}
 
 
+def test_hourly_starts_keep_records_that_share_an_export_time(spark, scratch):
+    schema = read_player_sessions(spark, tables_dir("sf0.001")).schema
+    exported = dt.datetime(2026, 10, 1, 11)
+    folder = os.path.join(scratch, "exports")
+    for i in range(5):
+        # Made-up records, one per file and batch; only the fields that count are set.
+        values = {"PlayerID": f"p{i}", "SessionID": f"s{i}", "StartTime": "2026-10-01T10:15:00", "ExportedAt": exported}
+        row = tuple(values.get(name) for name in schema.fieldNames())
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(folder)
+    got = session_streams.run_hourly_starts_stream(
+        spark, folder, os.path.join(scratch, "out"), os.path.join(scratch, "cp"), files_per_batch=1
+    ).collect()
+    assert [(r.session_rows, r.players) for r in got] == [(5, 5)]
+
+
+def test_a_carriage_return_inside_an_item_is_kept_by_batch_stream_and_report(spark, scratch):
+    from kpiforge.plans.retail_reports import read_answer, run_retail_reports
+    from kpiforge.sources.purchase_files import read_purchase_lines
+
+    log = os.path.join(scratch, "log")
+    write_log(log, {"incoming/2024-03-01/till-1.tsv": ["2024-03-01\t10:00\tA\tred\rbox\t2.50\tCash"]})
+    lines = read_purchase_lines(spark, log)
+    written = run_retail_reports(spark, lines, os.path.join(scratch, "reports"))
+    stream = purchase_streams.run_retail_stream(
+        spark, os.path.join(log, "*", "*", "*"), "q1", os.path.join(scratch, "q1"), os.path.join(scratch, "cp")
+    )
+    for answer in (retail.revenue_by_item(retail.parse_purchases(lines)), stream, read_answer(spark, written["q1"], "q1")):
+        assert [(r.item, r.total_sales) for r in answer.collect()] == [("red\rbox", 2.5)]
+
+
 def test_retail_streams_and_ingest_equal_batch(spark, scratch):
     log = os.path.join(scratch, "log")
     files = {f"incoming/2024-03-0{i}/till-0000{i}.tsv": GOLDEN_LINES[i * 3:(i + 1) * 3] for i in range(5)}
@@ -111,7 +142,7 @@ def test_retail_streams_and_ingest_equal_batch(spark, scratch):
         got = purchase_streams.run_retail_stream(spark, glob, q, os.path.join(scratch, q), os.path.join(scratch, q + "cp"))
         assert_same_rows(got.select(*op(parsed).columns).collect(), op(parsed).collect())
     table = purchase_streams.run_file_ingest(
-        spark, glob, log, os.path.join(scratch, "tbl"), os.path.join(scratch, "rej"), os.path.join(scratch, "icp"), stops=2
+        spark, glob, log, os.path.join(scratch, "tbl"), os.path.join(scratch, "rej"), os.path.join(scratch, "icp"), run=with_stops(2)
     )
     assert table.count() == parsed.count()
     assert table.select("file_name", "byte_offset").distinct().count() == parsed.count()
@@ -121,7 +152,7 @@ def test_streams_with_no_files_give_empty_tables(spark, scratch):
     exports = os.path.join(scratch, "exports")
     os.makedirs(exports)
     assert session_streams.run_upsert_stream(
-        spark, exports, os.path.join(scratch, "t"), os.path.join(scratch, "cp1"), stops=0
+        spark, exports, os.path.join(scratch, "t"), os.path.join(scratch, "cp1")
     ).count() == 0
     assert session_streams.run_hourly_starts_stream(
         spark, exports, os.path.join(scratch, "h"), os.path.join(scratch, "cp2")
@@ -130,7 +161,7 @@ def test_streams_with_no_files_give_empty_tables(spark, scratch):
     os.makedirs(logs)
     assert purchase_streams.run_file_ingest(
         spark, os.path.join(logs, "*"), logs, os.path.join(scratch, "i"), os.path.join(scratch, "r"),
-        os.path.join(scratch, "cp3"), stops=0,
+        os.path.join(scratch, "cp3"),
     ).count() == 0
 
 
