@@ -1,64 +1,42 @@
 """A sessions table keyed by SessionID, merged from export batches.
 
-Each merge writes a new version folder (``version=N``) holding the merged table
-and never rewrites the version it read.  A version counts only once Spark has
-written its ``_SUCCESS`` marker, so a merge that dies half-way leaves readers on
-the previous version, and the retry writes past the partial folder.
+A merge only appends: the latest record of each session in the batch is added to the
+table, and reading takes the latest per session.  So the order and number of merges do not
+matter, and after a merge that died half-way its retry adds the records that are missing.
+``compact_sessions_table`` writes the resolved table to a new place when the replaced
+records have become many.
 """
 
 from __future__ import annotations
 
-import re
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiforge.operators.sessions import merge_sessions, upsert_sessions
-
-_VERSION = re.compile(r"/version=(\d+)/")
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers that have data files at ``path``, newest first."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except Exception:
-        return []
-    return sorted({int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m}, reverse=True)
-
-
-def _committed(spark: SparkSession, path: str, version: int) -> bool:
-    """True when the version's ``_SUCCESS`` marker exists (creating a reader checks the path)."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/version={version}/_SUCCESS")
-        return True
-    except Exception:
-        return False
-
-
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """The highest committed version number at ``path``, or None for a new table."""
-    for version in _versions(spark, path):
-        if _committed(spark, path, version):
-            return version
-    return None
+from kpiforge.operators.sessions import upsert_sessions
 
 
 def read_sessions_table(spark: SparkSession, path: str) -> DataFrame | None:
-    version = latest_version(spark, path)
-    if version is None:
+    """One row per session, or None if nothing exists at ``path``.  Any other error is raised."""
+    try:
+        records = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return spark.read.parquet(f"{path.rstrip('/')}/version={version}")
+    return upsert_sessions(records)
 
 
-def merge_into_sessions_table(spark: SparkSession, batch: DataFrame, path: str) -> int:
+def merge_into_sessions_table(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Merge a batch of session records into the table; each session keeps its latest export.
 
-    Returns the version written.  Merging the same batch again gives the same rows.
+    Merging the same batch again changes nothing that a reader sees.
     """
-    current = read_sessions_table(spark, path)
-    merged = upsert_sessions(batch) if current is None else merge_sessions(current, batch.select(*current.columns))
-    # Past every folder present, committed or not, so a partial one is never reused.
-    versions = _versions(spark, path)
-    version = versions[0] + 1 if versions else 0
-    merged.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/version={version}")
-    return version
+    upsert_sessions(batch).write.mode("append").parquet(path)
+
+
+def compact_sessions_table(spark: SparkSession, path: str, target: str) -> None:
+    """Write the table without its replaced records to the new folder ``target``."""
+    table = read_sessions_table(spark, path)
+    if table is None:
+        raise FileNotFoundError(f"no sessions table at {path}")
+    table.write.mode("errorifexists").parquet(target)

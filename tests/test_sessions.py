@@ -105,8 +105,8 @@ def test_sessions_table_merges_idempotently(spark, scratch):
         COLUMNS,
     )
     path = f"{scratch}/sessions"
-    assert merge_into_sessions_table(spark, first, path) == 0
-    assert merge_into_sessions_table(spark, later, path) == 1
+    merge_into_sessions_table(spark, first, path)
+    merge_into_sessions_table(spark, later, path)
     once = sorted(map(tuple, read_sessions_table(spark, path).collect()))
     merge_into_sessions_table(spark, later, path)
     assert sorted(map(tuple, read_sessions_table(spark, path).collect())) == once
@@ -131,18 +131,29 @@ def test_retention_is_independent_of_the_session_time_zone(spark):
     assert results[0] == results[1] == [("2026-09-28", 0, 1, 1), ("2026-09-28", 1, 1, 1), ("2026-10-05", 0, 1, 1)]
 
 
-def test_sessions_table_ignores_a_half_written_version(spark, scratch):
-    import os
-
-    from kpiforge.plans.sessions_table import latest_version, merge_into_sessions_table, read_sessions_table
+def test_sessions_table_keeps_all_merges_without_success_markers(spark, scratch):
+    from kpiforge.plans.sessions_table import compact_sessions_table, merge_into_sessions_table, read_sessions_table
 
     base = dt.datetime(2026, 10, 1)
-    batch = spark.createDataFrame([("a", "p", "g", "x", "y", 1.0, 1.0, base)], COLUMNS)
     path = f"{scratch}/sessions"
-    merge_into_sessions_table(spark, batch, path)
-    # A merge that died before committing: data files but no _SUCCESS marker.
-    spark.read.parquet(f"{path}/version=0").write.parquet(f"{path}/version=1")
-    os.remove(f"{path}/version=1/_SUCCESS")
-    assert latest_version(spark, path) == 0
-    assert merge_into_sessions_table(spark, batch, path) == 2
-    assert read_sessions_table(spark, path).count() == 1
+    assert read_sessions_table(spark, path) is None
+    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    for session_id, marked in (("a", "false"), ("b", "false"), ("c", "true")):
+        hadoop.set(marker, marked)
+        merge_into_sessions_table(spark, spark.createDataFrame([(session_id, "p", "g", "x", "y", 1.0, 1.0, base)], COLUMNS), path)
+    assert sorted(r[0] for r in read_sessions_table(spark, path).collect()) == ["a", "b", "c"]
+    later = spark.createDataFrame([("a", "p", "g", "x", "z", 1.0, 1.0, base + dt.timedelta(hours=1))], COLUMNS)
+    merge_into_sessions_table(spark, later, path)
+    compact_sessions_table(spark, path, f"{scratch}/compact")
+    assert spark.read.parquet(f"{scratch}/compact").count() == 3
+    assert sorted(read_sessions_table(spark, f"{scratch}/compact").collect()) == sorted(read_sessions_table(spark, path).collect())
+
+
+def test_weekly_churn_by_hand(spark):
+    base = dt.datetime(2026, 10, 1)
+    # Made-up sessions in the weeks of 28 September and 5 and 12 October.
+    days = {"p1": ("09-29", "10-06", "10-13"), "p2": ("09-30",), "p3": ("10-05", "10-05"), "p4": ("09-28", "10-12")}
+    rows = [(f"{p}{i}", p, "g", f"2026-{d}T10:00:00", None, None, None, base) for p, ds in days.items() for i, d in enumerate(ds)]
+    found = sessions.weekly_game_churn(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert sorted((str(r.week), r.active_players, r.churned_players) for r in found) == [("2026-09-28", 3, 2), ("2026-10-05", 2, 1)]
