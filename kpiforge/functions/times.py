@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # A session time text: YYYY-MM-DD, then T or a space, then HH:MM:SS with an
 # optional fraction of one to six digits.  No zone: the time is UTC.
 ISO_TIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 )
 SECONDS_PER_DAY = 86400
 

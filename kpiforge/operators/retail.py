@@ -24,7 +24,7 @@ from kpiforge.schemas import PURCHASE_FIELDS
 
 ID_COLUMNS = ("file_name", "byte_offset")
 # A sale date is valid when it is YYYY-MM-DD text naming a real calendar day.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _ids(df: DataFrame) -> list[str]:

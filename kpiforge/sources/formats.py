@@ -11,6 +11,13 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_DATE_FORMAT = "yyyy-MM-dd"
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Fail if anything exists at ``path``, in whatever file system it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target):
+        raise FileExistsError(f"output folder {path} exists")
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write Parquet, replacing any earlier output at ``path`` (Snappy, Spark's default)."""
     df.write.mode("overwrite").parquet(path)
@@ -39,7 +46,8 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     An empty field reads back as null.  Numbers are parsed with Spark's cast,
     which understands NaN, Infinity and -Infinity.
     """
-    raw = spark.read.text(path)
+    # A carriage return inside a field does not end its line.
+    raw = spark.read.text(path, lineSep="\n")
     parts = F.split(F.col("value"), "\t", -1)
     cols = []
     for i, field in enumerate(schema.fields):

@@ -84,3 +84,11 @@ def test_bands_ratings_rounding(spark):
     assert names == ["Everyone", "Teen", "Mature"] + ["NoRating"] * 6
     df = spark.createDataFrame([(x,) for x in [2.5, -2.5, 2.4999, 0.5, None]], "x double")
     assert [r[0] for r in df.select(round_half_away(F.col("x"))).collect()] == [3.0, -3.0, 2.0, 1.0, None]
+
+
+def test_texts_with_a_trailing_line_end_are_no_times(spark):
+    from kpiforge.functions.times import parse_utc_timestamp
+
+    rows = [("2026-10-01T10:00:00",), ("2026-10-01T10:00:00\n",), ("2026-10-01T10:00:00\r",)]
+    parsed = spark.createDataFrame(rows, "t string").select(parse_utc_timestamp(F.col("t")).isNotNull()).collect()
+    assert [r[0] for r in parsed] == [True, False, False]
