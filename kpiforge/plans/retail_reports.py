@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from kpiforge.operators import retail
 from kpiforge.sources.purchase_files import read_purchase_lines
 from kpiforge.plans.concurrent import write_concurrently
-from kpiforge.sources.formats import read_tsv, write_parquet, write_tsv
+from kpiforge.sources.formats import read_tsv, refuse_existing, write_parquet, write_tsv
 
 # Output schema of each answer as written.
 ANSWER_SCHEMAS = {
@@ -49,10 +49,13 @@ def _ordered(df: DataFrame) -> DataFrame:
 def run_retail_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
     """Answer Q1-Q4 from ``lines`` (a ``line`` column) and write each to ``out_dir/qN``.
 
-    Each answer folder must not exist yet.  Rejected lines go to ``out_dir/rejects``.
+    None of the output folders may exist yet; nothing is written if one does.  Rejected
+    lines go to ``out_dir/rejects`` as Parquet, which keeps their tabs and white space.
     Returns the path of every written output.
     """
     out_dir = out_dir.rstrip("/")
+    for name in (SUMMARY_NAME, REJECTS_NAME, *QUESTION_OPERATORS):
+        refuse_existing(spark, f"{out_dir}/{name}")
     summary_path = f"{out_dir}/{SUMMARY_NAME}"
     write_parquet(retail.store_item_sales_summary(retail.parse_purchases(lines)), summary_path)
     answers = retail.answers_from_summary(spark.read.parquet(summary_path))
@@ -61,7 +64,10 @@ def run_retail_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -> d
     kept = [c for c in ("file_name", "byte_offset", "line", "reason") if c in rejects.columns]
     outputs[REJECTS_NAME] = rejects.select(*kept)
     written = {name: f"{out_dir}/{name}" for name in outputs}
-    write_concurrently({written[name]: df for name, df in outputs.items()}, write_tsv)
+    write_concurrently(
+        {written[name]: df for name, df in outputs.items()},
+        lambda df, path: write_parquet(df, path) if path == written[REJECTS_NAME] else write_tsv(df, path),
+    )
     return written
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kpiforge.operators import ranking, retail
 from kpiforge.queries.sql_parts import PARSED_CTE, WS, valid_cost
+from kpiforge.session import scratch_path
+from kpiforge.sources.formats import write_parquet
 from kpiforge.sources.tables import read_purchase_log
 
 
@@ -57,7 +59,10 @@ def store_item_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purchase_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return retail.purchase_line_rejects(_lines(spark, tables_dir))
+    """The rejected lines, written as the reports' side output and read back."""
+    path = scratch_path(spark, "rejects")
+    write_parquet(retail.purchase_line_rejects(_lines(spark, tables_dir)), path)
+    return spark.read.parquet(path)
 
 
 def payment_mix_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:

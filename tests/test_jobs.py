@@ -148,3 +148,19 @@ def test_sizing_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20) + 1
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_a_refused_rerun_changes_no_file_and_rejects_keep_their_tabs(spark, scratch):
+    from kpiforge.plans.retail_reports import run_retail_reports
+
+    def files():
+        return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, fs in os.walk(out) for f in fs}
+
+    out = os.path.join(scratch, "reports")
+    lines = spark.createDataFrame([("f", 0, "only\tthree\tfields "), ("f", 20, "2024-03-01\t10:00\tA\tx\t1.00\tCash")], "file_name string, byte_offset long, line string")
+    written = run_retail_reports(spark, lines, out)
+    assert [(r.byte_offset, r.line) for r in spark.read.parquet(written["rejects"]).collect()] == [(0, "only\tthree\tfields ")]
+    before = files()
+    with pytest.raises(FileExistsError):
+        run_retail_reports(spark, lines.limit(1), out)
+    assert files() == before
