@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.times import duration_minutes, parse_utc_timestamp, utc_date
+from kpiforge.session import checkpoint_root
 
 BUCKET_SECONDS = 3600
 
@@ -160,10 +161,11 @@ def player_currency_running_balance(latest: DataFrame, bucket_seconds: int = BUC
         )
         .where(F.col("StartTime").isNotNull())
         .withColumn("_bucket", _bucket(F.col("StartTime"), bucket_seconds))
-        # One shuffle of the rows: the bucket totals and the in-bucket window
-        # both run on this partitioning.
-        .repartition("PlayerID", "_bucket")
     )
+    # Both branches below read these few columns from the checkpoint, so the latest
+    # record per session is picked once.
+    checkpoint_root(latest.sparkSession)
+    rows = rows.checkpoint()
     per_bucket = rows.groupBy("PlayerID", "_bucket").agg(F.sum("_delta").alias("_bucket_sum"))
     earlier = Window.partitionBy("PlayerID").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(
@@ -283,27 +285,28 @@ def weekly_game_churn(latest: DataFrame) -> DataFrame:
     A player is active for a game in a week when a session of that game starts
     in it.  Churned players are active in the week and not in the following one.
     The last week present has no following week to judge and is left out.
-    Work is on distinct (game, player, week) triples and one anti-join.
+    The sessions are shuffled once, into the set of weeks of each (game, player).
     """
     start = parse_utc_timestamp(F.col("StartTime"))
-    active = (
+    played = (
         latest.select("GameID", "PlayerID", F.trunc(utc_date(start), "week").alias("week"))
         .where(F.col("GameID").isNotNull() & F.col("week").isNotNull())
-        .distinct()
+        .groupBy("GameID", "PlayerID")
+        .agg(F.collect_set("week").alias("weeks"))
     )
-    last_week = active.agg(F.max("week").alias("_last")).withColumn("_k", F.lit(1))
-    next_week = active.select("GameID", "PlayerID", F.date_sub(F.col("week"), 7).alias("week"))
-    churned = active.join(next_week, ["GameID", "PlayerID", "week"], "left_anti").withColumn("_churned", F.lit(1))
-    flagged = active.join(churned, ["GameID", "PlayerID", "week"], "left")
-    return (
-        flagged.withColumn("_k", F.lit(1))
-        # The last week is one row; it is joined on a constant key and broadcast.
-        .join(F.broadcast(last_week), "_k")
-        .where(F.col("week") < F.col("_last"))
+    per_week = (
+        played.select("GameID", "weeks", F.explode("weeks").alias("week"))
         .groupBy("GameID", "week")
         .agg(
             F.count(F.lit(1)).alias("active_players"),
-            F.count("_churned").alias("churned_players"),
+            F.count_if(~F.array_contains("weeks", F.date_add("week", 7))).alias("churned_players"),
         )
+    )
+    # One row per game and week.
+    last_week = F.max("week").over(Window.partitionBy())
+    return (
+        per_week.withColumn("_last", last_week)
+        .where(F.col("week") < F.col("_last"))
+        .drop("_last")
         .withColumn("churn_rate", F.col("churned_players") / F.col("active_players"))
     )

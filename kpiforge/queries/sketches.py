@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiforge import schemas
 from kpiforge.operators import games, retail, sketches
-from kpiforge.sources.tables import conform, read_game_catalog, read_player_sessions, read_purchase_log, table_path
+from kpiforge.sources.tables import read_game_catalog, read_player_sessions, read_purchase_log
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 7
@@ -39,14 +38,10 @@ def approx_heavy_hitter_items(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def sampled_session_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """KPI 1 on a 1% sample; a row's identity is its file name and position in that file."""
-    raw = spark.read.parquet(table_path(tables_dir, "player_sessions"))
-    conform(raw, schemas.PLAYER_SESSIONS, "player_sessions")
-    sessions = raw.select(
-        *[F.col(f.name).cast(f.dataType) for f in schemas.PLAYER_SESSIONS.fields],
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
+    """KPI 1 on a 1% sample; a row is known by its session, export time and copy number."""
+    copies = Window.partitionBy("SessionID", "ExportedAt").orderBy(F.lit(1))
+    sessions = read_player_sessions(spark, tables_dir).withColumn("_copy", F.row_number().over(copies))
+    identity = [F.col("SessionID"), F.unix_micros("ExportedAt"), F.col("_copy")]
     return sketches.sampled_session_metrics(
-        games.clean_activities(sessions), [F.col("_file"), F.col("_row")], fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED
+        games.clean_activities(sessions), identity, fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED
     )

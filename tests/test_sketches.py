@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kpiforge.operators import sketches
+from tests.conftest import tables_dir
 
 
 def test_heavy_hitters_against_exact_counts(spark):
@@ -84,3 +85,16 @@ def test_sketch_queries_meet_their_error_bounds(spark, scale):
     assert {k for k, v in counts.items() if v > 0.002 * n} <= hh.keys()
     assert not {k for k, v in counts.items() if v < 0.0015 * n} & hh.keys()
     assert all(abs(v - counts[k]) <= 0.0005 * n for k, v in hh.items())
+
+
+def test_sample_does_not_depend_on_the_files(spark, scratch):
+    from kpiforge.queries import sketches as queries
+    from kpiforge.sources.tables import read_player_sessions
+
+    rows = read_player_sessions(spark, tables_dir("sf0.01"))
+    found = []
+    for files in (1, 8):
+        folder = f"{scratch}/in{files}"
+        rows.repartition(files).write.parquet(f"{folder}/player_sessions.parquet")
+        found.append(queries.sampled_session_metrics(spark, folder).first().sampled_rows)
+    assert found[0] == found[1] == queries.sampled_session_metrics(spark, tables_dir("sf0.01")).first().sampled_rows
