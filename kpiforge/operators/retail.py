@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.text import cost_value_col, is_valid_cost, lstrip_ws, strip_ws
+from kpiforge.operators.sequence import with_previous
 from kpiforge.schemas import PURCHASE_FIELDS
 
 ID_COLUMNS = ("file_name", "byte_offset")
@@ -308,3 +309,28 @@ def refunds_by_store(parsed: DataFrame) -> DataFrame:
         )
         .withColumn("refund_share", F.when(F.col("sold") > 0, F.col("refunded") / F.col("sold")))
     )
+
+
+def repeated_scan_revenue(lines: DataFrame) -> DataFrame:
+    """Per store: sales lines and revenue, and how much of both are repeated scans.
+
+    A line is a repeated scan if its whole text equals that of the line before it in its
+    file.  ``lines`` needs ``file_name`` and ``byte_offset``.
+    """
+    megabyte = F.shiftright("byte_offset", 20)
+    marked = with_previous(lines, ["file_name"], ["byte_offset"], megabyte, ["line"])
+    # The mark travels through the parse in the place of the offset.
+    again = (F.col("previous.line") == F.col("line")).cast("long")
+    sales = filter_valid_cost(parse_purchases(marked.select(F.coalesce(again, F.lit(0)).alias("byte_offset"), "line")))
+    repeated = F.col("byte_offset") == 1
+    return (
+        sales.withColumn("store", lstrip_ws(F.col("store")))
+        .where(F.col("store") != "")
+        .groupBy("store")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("cost_value").alias("revenue"),
+            F.count_if(repeated).alias("repeated_lines"),
+            F.sum(F.when(repeated, F.col("cost_value")).otherwise(0.0)).alias("repeated_revenue"),
+        )
+    )

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions.times import duration_minutes, parse_utc_timestamp, utc_date
+from kpiforge.functions.times import SECONDS_PER_DAY, duration_minutes, parse_utc_timestamp, utc_date
+from kpiforge.operators.sequence import with_previous
 from kpiforge.session import checkpoint_root
 
 BUCKET_SECONDS = 3600
@@ -310,3 +311,53 @@ def weekly_game_churn(latest: DataFrame) -> DataFrame:
         .drop("_last")
         .withColumn("churn_rate", F.col("churned_players") / F.col("active_players"))
     )
+
+
+def _starts(latest: DataFrame) -> DataFrame:
+    """Sessions of a known game with a valid start."""
+    start = parse_utc_timestamp(F.col("StartTime"))
+    return latest.select("PlayerID", "GameID", "SessionID", start.alias("start")).where(
+        F.col("GameID").isNotNull() & F.col("start").isNotNull()
+    )
+
+
+def game_switches(latest: DataFrame) -> DataFrame:
+    """Per pair of games, how often a player's next session is in the other game."""
+    played = with_previous(
+        _starts(latest), ["PlayerID"], ["start", "SessionID"], _bucket(F.col("start"), SECONDS_PER_DAY), ["GameID"]
+    )
+    return (
+        played.select(F.col("previous.GameID").alias("from_game"), F.col("GameID").alias("to_game"), "PlayerID")
+        .where(F.col("from_game") != F.col("to_game"))
+        # Counted per player first, so that distinct players need no second pass over the switches.
+        .groupBy("from_game", "to_game", "PlayerID")
+        .count()
+        .groupBy("from_game", "to_game")
+        .agg(F.sum("count").alias("switches"), F.count(F.lit(1)).alias("players"))
+    )
+
+
+def game_churn_signals(latest: DataFrame) -> DataFrame:
+    """Per game, the players whose mean gap between sessions grew in their latest week.
+
+    A gap belongs to the week (Monday start, UTC) of the later session; weeks without a gap
+    are passed over.  ``rising_weeks`` counts the increases in a row that end with the latest.
+    """
+    pair = ["GameID", "PlayerID"]
+    day = _bucket(F.col("start"), SECONDS_PER_DAY)
+    gaps = with_previous(_starts(latest), pair, ["start", "SessionID"], day, ["start"]).where("previous is not null")
+    weekly = gaps.groupBy(*pair, F.trunc(utc_date(F.col("start")), "week").alias("week")).agg(
+        (F.sum(F.unix_micros("start") - F.unix_micros("previous.start")) / F.count(F.lit(1)) / 3.6e9).alias("gap")
+    )
+    weeks = weekly.groupBy(*pair).agg(F.array_sort(F.collect_list(F.struct("week", "gap"))).alias("weeks"))
+    rising = F.aggregate(
+        "weeks",
+        F.struct(F.lit(float("inf")).alias("gap"), F.lit(0).cast("long").alias("run")),
+        lambda seen, w: F.struct(
+            w["gap"].alias("gap"), F.when(w["gap"] > seen["gap"], seen["run"] + 1).otherwise(F.lit(0).cast("long")).alias("run")
+        ),
+    )
+    latest_week = F.element_at("weeks", -1)
+    return weeks.select(
+        *pair, latest_week["week"].alias("last_week"), latest_week["gap"].alias("gap_hours"), rising["run"].alias("rising_weeks")
+    ).where("rising_weeks > 0")

@@ -434,3 +434,51 @@ SELECT GameID, week, count(*)::BIGINT AS active_players,
 FROM flagged WHERE week < (SELECT max(week) FROM a)
 GROUP BY 1, 2
 """
+
+
+def game_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often players go from one game to another, per pair of games."""
+    return sessions.game_switches(sessions.upsert_sessions(_sessions(spark, tables_dir)))
+
+
+_STARTS_CTE = f"""{LATEST_CTE.strip()},
+starts AS (
+    SELECT PlayerID, GameID, SessionID, {parse_time('StartTime')} AS st FROM latest
+    WHERE GameID IS NOT NULL AND {parse_time('StartTime')} IS NOT NULL
+)"""
+
+GAME_SWITCHES_SQL = f"""
+WITH {_STARTS_CTE},
+pairs AS (
+    SELECT PlayerID, lag(GameID) OVER (PARTITION BY PlayerID ORDER BY st, SessionID) AS from_game, GameID AS to_game
+    FROM starts
+)
+SELECT from_game, to_game, count(*)::BIGINT AS switches, count(DISTINCT PlayerID)::BIGINT AS players
+FROM pairs WHERE from_game <> to_game GROUP BY 1, 2
+"""
+
+
+def game_churn_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players whose gaps between sessions of a game grow week over week."""
+    return sessions.game_churn_signals(sessions.upsert_sessions(_sessions(spark, tables_dir)))
+
+
+GAME_CHURN_SIGNALS_SQL = f"""
+WITH {_STARTS_CTE},
+gaps AS (
+    SELECT GameID, PlayerID, st, lag(st) OVER (PARTITION BY GameID, PlayerID ORDER BY st, SessionID) AS before FROM starts
+),
+weekly AS (
+    SELECT GameID, PlayerID, CAST(date_trunc('week', timezone('UTC', st)) AS DATE) AS week,
+           sum(epoch_us(st) - epoch_us(before))::DOUBLE / count(*) / 3.6e9 AS gap
+    FROM gaps WHERE before IS NOT NULL GROUP BY 1, 2, 3
+),
+steps AS (
+    SELECT *, coalesce(gap > lag(gap) OVER w, false) AS rises, row_number() OVER w AS n,
+           count(*) OVER (PARTITION BY GameID, PlayerID) AS weeks
+    FROM weekly WINDOW w AS (PARTITION BY GameID, PlayerID ORDER BY week)
+)
+SELECT GameID, PlayerID, max(week) AS last_week, max_by(gap, week) AS gap_hours,
+       (max(weeks) - max(n) FILTER (WHERE NOT rises))::BIGINT AS rising_weeks
+FROM steps GROUP BY 1, 2 HAVING max(weeks) > max(n) FILTER (WHERE NOT rises)
+"""

@@ -234,3 +234,22 @@ SELECT ltrim(store, {WS}) AS store,
                  / sum(cost_value) FILTER (WHERE cost_value > 0 AND NOT isnan(cost_value)) END AS refund_share
 FROM valid WHERE ltrim(store, {WS}) <> '' GROUP BY 1
 """
+
+
+def repeated_scan_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store, the lines and revenue that repeated scans add."""
+    return retail.repeated_scan_revenue(_lines(spark, tables_dir))
+
+
+REPEATED_SCAN_REVENUE_SQL = f"""
+WITH {PARSED_CTE},
+marked AS (
+    SELECT file_name, byte_offset,
+           coalesce(line = lag(line) OVER (PARTITION BY file_name ORDER BY byte_offset), false) AS again
+    FROM purchase_log
+)
+SELECT ltrim(store, {WS}) AS store, count(*)::BIGINT AS lines, sum(cost_value) AS revenue,
+       count(*) FILTER (WHERE again)::BIGINT AS repeated_lines,
+       coalesce(sum(cost_value) FILTER (WHERE again), 0) AS repeated_revenue
+FROM valid JOIN marked USING (file_name, byte_offset) WHERE ltrim(store, {WS}) <> '' GROUP BY 1
+"""
