@@ -6,19 +6,21 @@ returns the documents that go on; the last one returns where each of them goes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.llm import language_id, phrase_index, shards, simhash, source_mix
 from kpiforge.llm.common import executors_ready, read_table, stored
 
-ROW = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
-"""Tells rows apart even if ids repeat; equal rows share it."""
+
+def _row() -> Column:
+    """Tells rows apart even if ids repeat; equal rows share it."""
+    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``ROW`` is not in ``dropped``."""
-    return docs.join(dropped, ROW == F.col("dropped_row"), "left_anti")
+    """The documents whose ``_row`` is not in ``dropped``."""
+    return docs.join(dropped, _row() == F.col("dropped_row"), "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +39,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
     Of equal rows one stays.  Null and wordless texts form one group.
     """
-    groups = stored(simhash.near_duplicates(docs.select(ROW.alias("doc_id"), "text"), shingle=4, distance=4), "groups")
+    groups = stored(simhash.near_duplicates(docs.select(_row().alias("doc_id"), "text"), shingle=4, distance=4), "groups")
     dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("dropped_row"))
     again = stored(
         groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("dropped_row")),
@@ -46,15 +48,15 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     kept = _without(docs, dropped.union(again))
     if again.isEmpty():
         return kept
-    return kept.union(docs.join(again, ROW == F.col("dropped_row"), "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.union(docs.join(again, _row() == F.col("dropped_row"), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more lies in passages of the benchmark."""
-    index = phrase_index.build_index(docs.select(F.xxhash64(ROW).alias("doc_id"), "text"))
+    index = phrase_index.build_index(docs.select(F.xxhash64(_row()).alias("doc_id"), "text"))
     found = phrase_index.match_benchmark(index, read_table(spark, folder, "benchmark"))
     dropped = found.where(phrase_index.contaminated()).select(F.col("doc_id").alias("dropped"))
-    return docs.join(dropped, F.xxhash64(ROW) == F.col("dropped"), "left_anti")
+    return docs.join(dropped, F.xxhash64(_row()) == F.col("dropped"), "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
