@@ -51,6 +51,24 @@ def parse_purchases(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def _sale_date() -> F.Column:
+    """The date field as a date; null unless it is a valid one."""
+    return F.when(F.col("date").rlike(DATE_PATTERN), F.col("date").try_cast("date"))
+
+
+def typed_sales(lines: DataFrame) -> DataFrame:
+    """The parsed lines with their date and cost typed; either is null where its text is invalid."""
+    parsed = parse_purchases(lines)
+    return parsed.select(
+        *_ids(parsed), _sale_date().alias("sale_date"), "store", "item", "cost", cost_value_col(F.col("cost")).alias("cost_value"), "payment"
+    )
+
+
+def unparsed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that ``parse_purchases`` drops, unchanged."""
+    return lines.where(F.size(_fields()) != len(PURCHASE_FIELDS)).select(*_ids(lines), "line")
+
+
 def filter_valid_cost(parsed: DataFrame) -> DataFrame:
     """Keep parsed lines whose cost is a number and add it as ``cost_value`` (double)."""
     return parsed.where(is_valid_cost(F.col("cost"))).withColumn(
@@ -258,10 +276,9 @@ def payment_mix_by_store(parsed: DataFrame) -> DataFrame:
 
 def daily_revenue_by_store(parsed: DataFrame) -> DataFrame:
     """Revenue and valid lines per store and sale date (the date written in the line)."""
-    sale_date = F.when(F.col("date").rlike(DATE_PATTERN), F.col("date").try_cast("date"))
     return (
         _valid_store_lines(parsed)
-        .withColumn("sale_date", sale_date)
+        .withColumn("sale_date", _sale_date())
         .where(F.col("sale_date").isNotNull())
         .groupBy("store", "sale_date")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("cost_value").alias("revenue"))
@@ -275,11 +292,10 @@ def daily_top_item_per_store(parsed: DataFrame) -> DataFrame:
     YYYY-MM-DD date; ties go to the smallest item.  Ranking runs on the
     aggregated (store, day, item) counts.
     """
-    sale_date = F.when(F.col("date").rlike(DATE_PATTERN), F.col("date").try_cast("date"))
     counts = (
         parsed.select(
             lstrip_ws(F.col("store")).alias("store"),
-            sale_date.alias("sale_date"),
+            _sale_date().alias("sale_date"),
             lstrip_ws(F.col("item")).alias("item"),
         )
         .where((F.col("store") != "") & (F.col("item") != "") & F.col("sale_date").isNotNull())

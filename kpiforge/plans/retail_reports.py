@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpiforge.operators import retail
-from kpiforge.sources.purchase_files import read_purchase_lines
+from kpiforge.operators.ranking import global_rank
+from kpiforge.operators.sequence import with_previous
 from kpiforge.plans.concurrent import write_concurrently
-from kpiforge.sources.formats import read_tsv, refuse_existing, write_parquet, write_tsv
+from kpiforge.sources.formats import read_tsv, refuse_existing, tsv_fields, write_parquet, write_tsv
+from kpiforge.sources.purchase_files import read_purchase_files, read_purchase_lines
 
 # Output schema of each answer as written.
 ANSWER_SCHEMAS = {
@@ -40,10 +42,14 @@ SUMMARY_NAME = "store_item_sales_summary"
 REJECTS_NAME = "rejects"
 
 
+def _key(columns: list[str]) -> str:
+    """An answer's key column: the store if it has one, else the item."""
+    return "store" if "store" in columns else "item"
+
+
 def _ordered(df: DataFrame) -> DataFrame:
-    """Deliver an answer in ascending order of its first key column (store, else item)."""
-    key = "store" if "store" in df.columns else "item"
-    return df.orderBy(F.col(key).asc())
+    """Deliver an answer in ascending key order, across its part files too."""
+    return df.orderBy(F.col(_key(df.columns)).asc())
 
 
 def run_retail_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
@@ -87,8 +93,28 @@ def read_answer(spark: SparkSession, path: str, question: str) -> DataFrame:
     return read_tsv(spark, path, ANSWER_SCHEMAS[question])
 
 
-def stack_answers(spark: SparkSession, written: dict[str, str]) -> DataFrame:
-    """The four written answers read back as (report, store, item, value)."""
+def read_ordered_answer(spark: SparkSession, path: str, question: str) -> DataFrame:
+    """A written answer with ``pos``, each line's position through all part files in name order.
+
+    Fails if the keys do not ascend from line to line and from file to file.
+    """
+    schema = ANSWER_SCHEMAS[question]
+    lines = read_purchase_files(spark, path)
+    rows = global_rank(lines, [F.col("file_name"), F.col("byte_offset")], "pos", "row_number")
+    rows = rows.select("file_name", "pos", *tsv_fields("line", schema))
+    key = _key(schema.fieldNames())
+    checked = with_previous(rows, [], ["pos"], F.col("file_name"), [key])
+    wrong = checked.where(F.col(key) <= F.col(f"previous.{key}")).orderBy("pos").first()
+    if wrong:
+        raise ValueError(f"line {wrong.pos} of {path} is out of order: {wrong[key]!r} after {wrong.previous[key]!r}")
+    return rows.drop("file_name")
+
+
+def stack_answers(spark: SparkSession, written: dict[str, str], ordered: bool = False) -> DataFrame:
+    """The four written answers read back as (report, store, item, value).
+
+    With ``ordered`` their order is checked and ``pos`` follows ``report``.
+    """
     null = F.lit(None).cast("string")
     columns = {
         # answer: (store column, item column, value column)
@@ -97,9 +123,10 @@ def stack_answers(spark: SparkSession, written: dict[str, str]) -> DataFrame:
         "q3": (F.col("store"), null, F.col("avg_sale")),
         "q4": (F.col("store"), F.col("item"), F.col("sales_count").cast("double")),
     }
+    read, position = (read_ordered_answer, ["pos"]) if ordered else (read_answer, [])
     parts = [
-        read_answer(spark, written[q], q).select(
-            F.lit(q).alias("report"), store.alias("store"), item.alias("item"), value.alias("value")
+        read(spark, written[q], q).select(
+            F.lit(q).alias("report"), *position, store.alias("store"), item.alias("item"), value.alias("value")
         )
         for q, (store, item, value) in columns.items()
     ]

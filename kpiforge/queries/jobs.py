@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiforge.operators import games, retail
+from kpiforge.plans import retail_reports
 from kpiforge.plans.game_kpis import run_game_kpis as run_game_kpis_job
 from kpiforge.plans.game_kpis import stack_kpis
 from kpiforge.session import scratch_path
@@ -18,6 +19,7 @@ from kpiforge.sources import synthetic
 from kpiforge.sources.tables import read_game_catalog, read_player_sessions, read_purchase_log, table_path
 from kpiforge.sources.formats import read_csv_table, read_tsv, write_csv_table, write_parquet, write_tsv
 from kpiforge.queries import games as game_queries
+from kpiforge.queries import retail as retail_queries
 
 # Fixed parameters of the generator query, so its output is reproducible.
 GENERATOR_SEED = 42
@@ -34,6 +36,12 @@ def run_game_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stack_kpis(spark, written)
 
 
+def order_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the four retail answers in key order and read them back with each line's position."""
+    written = retail_reports.run_retail_reports(spark, read_purchase_log(spark, tables_dir), scratch_path(spark, "ordered-reports"))
+    return retail_reports.stack_answers(spark, written, ordered=True)
+
+
 def write_parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the genre KPI twice to one path (the second replaces the first) and read it back."""
     path = scratch_path(spark, "genre-kpi")
@@ -130,3 +138,12 @@ RUN_GAME_KPIS_SQL = "\nUNION ALL\n".join(
         ),
     ]
 )
+
+ORDER_REPORT_FILES_SQL = f"""
+SELECT report, row_number() OVER (PARTITION BY report ORDER BY coalesce(store, item)) AS pos, store, item, value FROM (
+    SELECT 'q1' AS report, NULL::VARCHAR AS store, item, total_sales AS value FROM ({retail_queries.REVENUE_BY_ITEM_SQL})
+    UNION ALL SELECT 'q2', NULL, item, total_sales FROM ({retail_queries.TOP_ITEM_BY_REVENUE_SQL})
+    UNION ALL SELECT 'q3', store, NULL, avg_sale FROM ({retail_queries.AVG_SALE_BY_STORE_SQL})
+    UNION ALL SELECT 'q4', store, item, sales_count::DOUBLE FROM ({retail_queries.TOP_ITEM_PER_STORE_SQL})
+)
+"""

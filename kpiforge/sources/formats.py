@@ -47,14 +47,18 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     which understands NaN, Infinity and -Infinity.
     """
     # A carriage return inside a field does not end its line.
-    raw = spark.read.text(path, lineSep="\n")
-    parts = F.split(F.col("value"), "\t", -1)
+    return spark.read.text(path, lineSep="\n").select(*tsv_fields("value", schema))
+
+
+def tsv_fields(line: str, schema: T.StructType) -> list[F.Column]:
+    """The typed fields of a tab-separated line column."""
+    parts = F.split(F.col(line), "\t", -1)
     cols = []
     for i, field in enumerate(schema.fields):
         text = F.get(parts, i)
         text = F.when(text != "", text)
         cols.append(text.try_cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    return cols
 
 
 def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

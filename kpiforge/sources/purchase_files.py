@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kpiforge.session import scratch_path, ship_package
 
-def _relative_name(path_col, root: str):
-    """Strip the scheme and the root folder from a file URI, leaving the relative name."""
-    root = root.rstrip("/")
-    bare = F.regexp_replace(path_col, r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
-    bare_root = root.split(":", 1)[1] if ":" in root.split("/", 1)[0] else root
-    bare_root = bare_root[2:] if bare_root.startswith("//") else bare_root
-    return F.when(
-        bare.startswith(bare_root + "/"), F.substring(bare, len(bare_root) + 2, 1 << 30)
-    ).otherwise(bare)
+
+def _relative_name(spark: SparkSession, uri: Column, root: str) -> Column:
+    """The file's path below ``root`` as it is on disk, from the encoded URI that Spark reports."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    system = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    prefix = system.makeQualified(folder).toUri().getPath().rstrip("/") + "/"
+    path = F.regexp_replace(uri, r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    # Decoding reads a plus sign as a space, but in a path it stands for itself.
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
 def read_purchase_lines(
@@ -28,52 +30,69 @@ def read_purchase_lines(
     """
     df = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).withColumnRenamed("value", "line")
     if with_file_name:
-        df = df.select(_relative_name(F.col("_metadata.file_path"), path).alias("file_name"), "line")
+        df = df.select(_relative_name(spark, F.col("_metadata.file_path"), path).alias("file_name"), "line")
     return df
 
 
-LINE_SCHEMA = "file_name string, byte_offset bigint, line string"
+PLACED_SCHEMA = "file_name string, split bigint, at bigint, line string"
 
 
-def _explode_files(batches):
-    """Split each file's text into lines with the UTF-8 byte offset of each line."""
+def _place_lines(batches):
+    """Add ``at``, the bytes before each line in its split; lines come in the order of the file."""
     import numpy as np
-    import pandas as pd
-
-    for pdf in batches:
-        names, offsets, lines = [], [], []
-        for name, content in zip(pdf["file_name"], pdf["content"]):
-            if not content:
-                continue
-            parts = content.split("\n")
-            if content.endswith("\n"):
-                parts.pop()
-            sizes = np.fromiter((len(p.encode("utf-8")) + 1 for p in parts), dtype=np.int64, count=len(parts))
-            starts = np.concatenate(([0], np.cumsum(sizes)[:-1])) if len(parts) else sizes
-            names.extend([name] * len(parts))
-            offsets.extend(starts.tolist())
-            lines.extend(parts)
-        yield pd.DataFrame({"file_name": names, "byte_offset": offsets, "line": lines})
-
-
-def split_file_lines(files: DataFrame, root: str) -> DataFrame:
-    """Turn whole-file rows (``path``, ``content``) into (file_name, byte_offset, line).
-
-    Offsets are counted in UTF-8 bytes with one byte per newline, so a line is
-    identified by its file and offset.  A final newline does not give an extra
-    line.  Each file is handled by one task; files of a till's day are small.
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    last, held = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        name, split, line = batch.columns
+        sizes = pc.binary_length(line).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+        ends = np.cumsum(sizes)
+        changed = pc.or_(pc.not_equal(name[1:], name[:-1]), pc.not_equal(split[1:], split[:-1]))
+        firsts = np.flatnonzero(np.append(True, changed.to_numpy(zero_copy_only=False)))
+        before = (ends - sizes)[firsts]
+        if last == (name[0].as_py(), split[0].as_py()):
+            before[0] -= held
+        at = ends - sizes - np.repeat(before, np.diff(np.append(firsts, len(sizes))))
+        last, held = (name[-1].as_py(), split[-1].as_py()), int(at[-1] + sizes[-1])
+        yield pa.RecordBatch.from_arrays([name, split, pa.array(at), line], ["file_name", "split", "at", "line"])
+
+
+def place_lines(text: DataFrame, root: str) -> DataFrame:
+    """Lines as Spark's text source reads them, with their place in their split of the file."""
+    spark = text.sparkSession
+    ship_package(spark)
+    name = _relative_name(spark, F.col("_metadata.file_path"), root)
+    lines = text.select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
+    return lines.mapInArrow(_place_lines, PLACED_SCHEMA)
+
+
+def with_byte_offsets(placed: DataFrame) -> DataFrame:
+    """(file_name, byte_offset, line) from the lines of :func:`place_lines`.
+
+    A split starts after the bytes of the file's earlier splits.  Those totals are written
+    first, one row per later split of a large file, so that Spark knows their size
+    and can leave the lines where they are for the join.  Offsets are UTF-8 bytes with one
+    byte per newline; a byte order mark at the start of a file is not counted.
     """
-    from kpiforge.session import ship_package
-
-    ship_package(files.sparkSession)
-    named = files.select(_relative_name(F.col("path"), root).alias("file_name"), "content")
-    return named.mapInPandas(_explode_files, LINE_SCHEMA)
+    spark = placed.sparkSession
+    totals = placed.groupBy("file_name", "split").agg(F.max(F.col("at") + F.octet_length("line") + 1).alias("size"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("file_name", "split", F.sum("size").over(earlier).alias("start")).where("start is not null")
+    path = scratch_path(spark, "split-starts")
+    starts.write.parquet(path)
+    starts = spark.read.schema(starts.schema).parquet(path)
+    return placed.join(starts, ["file_name", "split"], "left").select(
+        "file_name", (F.col("at") + F.coalesce("start", F.lit(0))).alias("byte_offset"), "line"
+    )
 
 
 def read_purchase_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read whole purchase files and split them into lines that keep their byte offsets."""
-    files = (
-        spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
-    )
-    return split_file_lines(files, path)
+    """Every line of every text file under ``path`` with its file and byte offset.
+
+    Large files are read in splits.  The log is read once here, for the totals of the
+    splits, and again by whatever uses the result.
+    """
+    return with_byte_offsets(place_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True), path))

@@ -32,19 +32,20 @@ class UpdateLog:
     Reads resolve the newest row per key.  ``snapshot`` writes the resolved
     table to a new folder; a log opened with that snapshot as its base reads the
     snapshot plus only the batches written after it, so read cost stops growing
-    with the log's history.  Nothing is deleted.
+    with the log's history.  Nothing is deleted.  Without keys no row replaces
+    another, and reading takes all rows.
     """
 
     def __init__(
         self,
         path: str,
-        keys: list[str],
+        keys: list[str] | None = None,
         newest_first: list | None = None,
         base_path: str | None = None,
         base_batch: int | None = None,
     ):
         self.path = path.rstrip("/")
-        self.keys = keys
+        self.keys = keys or []
         self.newest_first = newest_first or []
         self.base_path = base_path
         self.base_batch = base_batch
@@ -77,6 +78,8 @@ class UpdateLog:
             log = base.unionByName(log.where(F.col("batch_id") > F.lit(self.base_batch)))
         elif log is None:
             return spark.createDataFrame([], schema)
+        if not self.keys:
+            return log.drop("batch_id")
         order = list(self.newest_first) + [F.col("batch_id").desc()]
         w = Window.partitionBy(*self.keys).orderBy(*order)
         return log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")

@@ -42,13 +42,39 @@ def test_retail_reports_from_text_files(spark, scratch):
         retail_reports.run_retail_reports(spark, lines, out)
 
 
-def test_file_offsets(spark, scratch):
-    log = os.path.join(scratch, "log")
-    # Made-up lines with a multi-byte letter, an empty line and a blank one.
-    write_log(log, {"a/b/c.tsv": ["é\tx", "", "   ", "z"]})
-    got = sorted((r.byte_offset, r.line) for r in read_purchase_files(spark, log).collect())
-    assert got == [(0, "é\tx"), (5, ""), (6, "   "), (10, "z")]
-    assert {r.file_name for r in read_purchase_files(spark, log).collect()} == {"a/b/c.tsv"}
+def test_offsets_of_a_file_read_in_splits(spark, scratch):
+    root = os.path.join(scratch, "day 1+é%20")
+    # Made-up lines with multi-byte letters, an empty line and a blank one.
+    lines = ["é\tx", "", "   ", "z"] + [f"{i}\t{'ü' * (i % 50)}" for i in range(300)]
+    files = {"a b/c+d é.tsv": lines, "small.tsv": lines[:4]}
+    write_log(root, files)
+    expected = []
+    for name, content in files.items():
+        at = 0
+        for line in content:
+            expected.append((name, at, line))
+            at += len(line.encode()) + 1
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        got = read_purchase_files(spark, root)
+        assert got.rdd.getNumPartitions() > 5
+        assert sorted(map(tuple, got.collect())) == sorted(expected)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_ordered_answers_are_numbered_through_all_files_and_checked(spark, scratch):
+    def answer(name, *parts):
+        write_log(os.path.join(scratch, name), {f"part-{i:05d}": lines for i, lines in enumerate(parts)})
+        return retail_reports.read_ordered_answer(spark, os.path.join(scratch, name), "q3")
+
+    good = answer("good", ["A\t1.0", "B\t2.0"], [], ["a\t3.0"])
+    assert sorted((r.pos, r.store, r.avg_sale) for r in good.collect()) == [(1, "A", 1.0), (2, "B", 2.0), (3, "a", 3.0)]
+    with pytest.raises(ValueError, match="line 3"):
+        answer("across", ["A\t1.0", "C\t2.0"], ["B\t3.0"])
+    with pytest.raises(ValueError, match="line 2"):
+        answer("repeated", ["A\t1.0", "A\t2.0"])
 
 
 def test_tsv_round_trip_keeps_special_values(spark, scratch):

@@ -148,6 +148,23 @@ def test_retail_streams_and_ingest_equal_batch(spark, scratch):
     assert table.select("file_name", "byte_offset").distinct().count() == parsed.count()
 
 
+def test_loading_files_again_adds_only_new_ones_whatever_their_age(spark, scratch):
+    log, out = os.path.join(scratch, "log"), os.path.join(scratch, "out")
+    glob = os.path.join(log, "*")
+    # Made-up lines: a sale, one with an invalid date and cost, and one that is no sale.
+    write_log(log, {"one.tsv": ["2024-03-01\t10:00\tA\tpen\t2.50\tCash", "2024-02-31\t10:00\tA\tpen\tn/a\tCash", "\ta\t "]})
+    purchase_streams.load_purchases(spark, glob, log, out)
+    write_log(log, {"two.tsv": ["x"]})
+    os.utime(os.path.join(log, "two.tsv"), (1_000_000_000, 1_000_000_000))
+    for _ in range(2):
+        sales, rejects = purchase_streams.load_purchases(spark, glob, log, out)
+        assert sorted((r.byte_offset, str(r.sale_date), r.cost, r.cost_value) for r in sales.collect()) == [
+            (0, "2024-03-01", "2.50", 2.5),
+            (33, "None", "n/a", None),
+        ]
+        assert sorted(map(tuple, rejects.collect())) == [("one.tsv", 65, "\ta\t "), ("two.tsv", 0, "x")]
+
+
 def test_streams_with_no_files_give_empty_tables(spark, scratch):
     exports = os.path.join(scratch, "exports")
     os.makedirs(exports)
