@@ -361,3 +361,46 @@ def game_churn_signals(latest: DataFrame) -> DataFrame:
     return weeks.select(
         *pair, latest_week["week"].alias("last_week"), latest_week["gap"].alias("gap_hours"), rising["run"].alias("rising_weeks")
     ).where("rising_weeks > 0")
+
+
+def overlapping_player_sessions(latest: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Players who are in several sessions at once: their sessions, those that overlap, and for how long.
+
+    Each session is in progress from its start up to its end.  Starts and ends are put in
+    time order, ends first, with the number of sessions in progress after each.  A session
+    overlaps another if one is in progress at its start, or if the next event comes
+    before its own end.  Events are sorted per (player, hour) only; what an hour needs
+    from the others is the level it starts with and the next hour's first event.
+    """
+    checkpoint_root(latest.sparkSession)
+    start, end = F.unix_micros(parse_utc_timestamp(F.col("StartTime"))), F.unix_micros(parse_utc_timestamp(F.col("EndTime")))
+    spans = latest.select("PlayerID", start.alias("start"), end.alias("end")).where("end > start")
+    starts = F.struct(F.col("start").alias("t"), F.lit(1).alias("d"), F.col("end").alias("until"))
+    ends = F.struct(F.col("end").alias("t"), F.lit(-1).alias("d"), F.lit(None).cast("long").alias("until"))
+    events = spans.select("PlayerID", F.inline(F.array(starts, ends)))
+    events = events.withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000))).checkpoint()
+
+    buckets = Window.partitionBy("PlayerID").orderBy("bucket")
+    around = events.groupBy("PlayerID", "bucket").agg(F.sum("d").alias("change"), F.min("t").alias("first")).select(
+        "PlayerID",
+        "bucket",
+        F.coalesce(F.sum("change").over(buckets.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.lead("first").over(buckets).alias("after"),
+    )
+    inside = Window.partitionBy("PlayerID", "bucket").orderBy("t", "d")
+    local = events.withColumn("level", F.sum("d").over(inside.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "next", F.lead("t").over(inside)
+    )
+    timeline = local.join(around, ["PlayerID", "bucket"]).select(
+        "PlayerID", "t", "until", (F.col("level") + F.col("before")).alias("level"), F.coalesce("next", "after").alias("next")
+    )
+    shared = F.col("level") >= 2
+    return (
+        timeline.groupBy("PlayerID")
+        .agg(
+            F.count("until").alias("sessions"),
+            F.count_if(F.col("until").isNotNull() & (shared | (F.col("next") < F.col("until")))).alias("overlapping_sessions"),
+            (F.sum(F.when(shared, F.col("next") - F.col("t")).otherwise(0)) / 60e6).alias("overlap_minutes"),
+        )
+        .where("overlapping_sessions > 0")
+    )

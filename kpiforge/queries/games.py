@@ -482,3 +482,33 @@ SELECT GameID, PlayerID, max(week) AS last_week, max_by(gap, week) AS gap_hours,
        (max(weeks) - max(n) FILTER (WHERE NOT rises))::BIGINT AS rising_weeks
 FROM steps GROUP BY 1, 2 HAVING max(weeks) > max(n) FILTER (WHERE NOT rises)
 """
+
+
+def overlapping_player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players who are in several sessions at the same time, and for how long."""
+    return sessions.overlapping_player_sessions(sessions.upsert_sessions(_sessions(spark, tables_dir)))
+
+
+OVERLAPPING_PLAYER_SESSIONS_SQL = f"""
+WITH {LATEST_CTE.strip()},
+s AS (
+    SELECT PlayerID, SessionID, {parse_time('StartTime')} AS st, {parse_time('EndTime')} AS en
+    FROM latest WHERE {parse_time('EndTime')} > {parse_time('StartTime')}
+),
+flagged AS (
+    SELECT PlayerID, EXISTS (
+        SELECT 1 FROM s b WHERE b.PlayerID = s.PlayerID AND b.SessionID <> s.SessionID AND b.st < s.en AND b.en > s.st
+    ) AS with_another
+    FROM s
+),
+instants AS (SELECT PlayerID, st AS t FROM s UNION SELECT PlayerID, en FROM s),
+pieces AS (SELECT PlayerID, t, lead(t) OVER (PARTITION BY PlayerID ORDER BY t) AS upto FROM instants),
+shared AS (
+    SELECT p.PlayerID, epoch_us(p.upto) - epoch_us(p.t) AS us FROM pieces p
+    JOIN s ON s.PlayerID = p.PlayerID AND s.st <= p.t AND s.en > p.t GROUP BY p.PlayerID, p.t, p.upto HAVING count(*) > 1
+),
+minutes AS (SELECT PlayerID, sum(us) / 6e7 AS overlap_minutes FROM shared GROUP BY 1)
+SELECT PlayerID, count(*)::BIGINT AS sessions, count(*) FILTER (WHERE with_another)::BIGINT AS overlapping_sessions,
+       any_value(overlap_minutes)::DOUBLE AS overlap_minutes
+FROM flagged JOIN minutes USING (PlayerID) GROUP BY 1
+"""

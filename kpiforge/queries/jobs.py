@@ -14,12 +14,14 @@ from kpiforge.operators import games, retail
 from kpiforge.plans import retail_reports
 from kpiforge.plans.game_kpis import run_game_kpis as run_game_kpis_job
 from kpiforge.plans.game_kpis import stack_kpis
+from kpiforge.plans.session_facts import load_session_facts, stack_facts
 from kpiforge.session import scratch_path
 from kpiforge.sources import synthetic
 from kpiforge.sources.tables import read_game_catalog, read_player_sessions, read_purchase_log, table_path
 from kpiforge.sources.formats import read_csv_table, read_tsv, write_csv_table, write_parquet, write_tsv
 from kpiforge.queries import games as game_queries
 from kpiforge.queries import retail as retail_queries
+from kpiforge.queries.sql_parts import LATEST_CTE, duration, parse_time
 
 # Fixed parameters of the generator query, so its output is reproducible.
 GENERATOR_SEED = 42
@@ -36,6 +38,13 @@ def run_game_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stack_kpis(spark, written)
 
 
+def run_session_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the exports into a table of sessions with their games, and return it with those set aside."""
+    run = scratch_path(spark, "session-facts")
+    exports, catalog = read_player_sessions(spark, tables_dir), read_game_catalog(spark, tables_dir)
+    return stack_facts(spark, load_session_facts(spark, exports, catalog, f"{run}/sessions", f"{run}/facts"))
+
+
 def order_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the four retail answers in key order and read them back with each line's position."""
     written = retail_reports.run_retail_reports(spark, read_purchase_log(spark, tables_dir), scratch_path(spark, "ordered-reports"))
@@ -147,3 +156,16 @@ SELECT report, row_number() OVER (PARTITION BY report ORDER BY coalesce(store, i
     UNION ALL SELECT 'q4', store, item, sales_count::DOUBLE FROM ({retail_queries.TOP_ITEM_PER_STORE_SQL})
 )
 """
+
+RUN_SESSION_FACTS_SQL = f"""
+WITH {LATEST_CTE.strip()},
+games AS (SELECT GameID, any_value(Genre) AS Genre FROM game_catalog GROUP BY 1),
+timed AS (SELECT *, {parse_time('StartTime')} AS st, {parse_time('EndTime')} AS en FROM latest)
+SELECT SessionID,
+       CASE WHEN st IS NULL THEN 'bad_start' WHEN g.GameID IS NULL THEN 'unknown_game' ELSE 'loaded' END AS status,
+       CAST(timezone('UTC', st) AS DATE) AS day, PlayerID, t.GameID,
+       CASE WHEN Level < 30 THEN 'Beginner' WHEN Level > 30 AND Level < 60 THEN 'Mid-Level'
+            WHEN Level > 60 THEN 'Advanced' ELSE 'Unknown' END AS Level,
+       {duration('st', 'en')} AS SessionDuration, Genre
+FROM timed t LEFT JOIN games g ON g.GameID = t.GameID
+"""

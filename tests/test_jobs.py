@@ -1,5 +1,6 @@
 """Jobs and sinks: files in, files out, read back; reruns and existing folders."""
 
+import datetime as dt
 import math
 import os
 
@@ -9,9 +10,10 @@ from pyspark.sql import types as T
 
 from kpiforge import schemas
 from kpiforge.plans import game_kpis, retail_reports
+from kpiforge.plans.session_facts import load_session_facts, stack_facts
 from kpiforge.queries import games as game_queries
 from kpiforge.sources.purchase_files import read_purchase_files, read_purchase_lines
-from kpiforge.sources.tables import MissingColumnError, table_path
+from kpiforge.sources.tables import MissingColumnError, read_game_catalog, read_player_sessions, table_path
 from kpiforge.sources.formats import read_csv_table, read_tsv, write_csv_table, write_tsv
 from tests.conftest import tables_dir
 from tests.test_retail_golden import GOLDEN_LINES
@@ -190,3 +192,27 @@ def test_a_refused_rerun_changes_no_file_and_rejects_keep_their_tabs(spark, scra
     with pytest.raises(FileExistsError):
         run_retail_reports(spark, lines.limit(1), out)
     assert files() == before
+
+
+def test_session_facts_follow_corrections_and_the_catalog(spark, scratch):
+    catalog = read_game_catalog(spark, tables_dir("sf0.001"))
+    records = read_player_sessions(spark, tables_dir("sf0.001"))
+    game = catalog.select("GameID").first()[0]
+    known = {"GameID": game, "PlayerID": "p", "EndTime": "2026-10-01T12:00:00"}
+
+    def load(run, games, *sessions):
+        # Made-up records; only the fields that count are set.
+        rows = [tuple((known | s).get(name) for name in records.columns) for s in sessions]
+        exports = spark.createDataFrame(rows, records.schema)
+        written = load_session_facts(spark, exports, games, os.path.join(scratch, "table"), os.path.join(scratch, run))
+        return sorted((r.SessionID, r.status, str(r.day)) for r in stack_facts(spark, written).collect())
+
+    first = dt.datetime(2026, 10, 2)
+    bad = {"SessionID": "a", "StartTime": "N/A", "ExportedAt": first}
+    good = {"SessionID": "b", "StartTime": "2026-10-01T10:00:00", "ExportedAt": first}
+    without = catalog.where(F.col("GameID") != game)
+    assert load("1", without, bad, good) == [("a", "bad_start", "None"), ("b", "unknown_game", "2026-10-01")]
+    corrected = bad | {"StartTime": "2026-09-30T23:00:00", "ExportedAt": first + dt.timedelta(days=1)}
+    expected = [("a", "loaded", "2026-09-30"), ("b", "loaded", "2026-10-01")]
+    assert load("2", catalog, corrected) == expected
+    assert load("3", catalog, corrected, bad) == expected

@@ -3,19 +3,20 @@
 import pytest
 
 from kpiforge.queries import games as game_queries
+from kpiforge.queries import jobs as job_queries
 from kpiforge.queries import retail as retail_queries
 from tests.conftest import tables_dir
 from tests.frames import assert_same_rows, duck_rows
 
 CASES = []
-for module in (retail_queries, game_queries):
+for module in (retail_queries, game_queries, job_queries):
     for attr in sorted(dir(module)):
         if attr.endswith("_SQL") and hasattr(module, attr[:-4].lower()):
             CASES.append((module, attr[:-4].lower(), attr))
 
 # Catalog copies of a GameID may differ in Genre or Game_Length in the odd
 # tables, where either copy may apply; those results are not fixed there.
-NOT_FIXED_ON_ODD = {"game_genre_metrics", "join_sessions_games", "level_band_by_genre"}
+NOT_FIXED_ON_ODD = {"game_genre_metrics", "join_sessions_games", "level_band_by_genre", "run_game_kpis", "run_session_facts"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -157,3 +157,18 @@ def test_weekly_churn_by_hand(spark):
     rows = [(f"{p}{i}", p, "g", f"2026-{d}T10:00:00", None, None, None, base) for p, ds in days.items() for i, d in enumerate(ds)]
     found = sessions.weekly_game_churn(spark.createDataFrame(rows, COLUMNS)).collect()
     assert sorted((str(r.week), r.active_players, r.churned_players) for r in found) == [("2026-09-28", 3, 2), ("2026-10-05", 2, 1)]
+
+
+def test_overlapping_sessions_by_hand(spark):
+    base = dt.datetime(2026, 10, 1)
+    # Made-up sessions.  p1: three at once over two hours, then one that only touches.  p2: one after another.
+    # p3: one session spans two apart, over midnight.
+    times = {
+        "p1": [("01T10:00:00", "01T12:30:00"), ("01T10:00:00", "01T10:30:00"), ("01T10:15:00", "01T11:00:00"), ("01T12:30:00", "01T13:00:00")],
+        "p2": [("01T10:00:00", "01T11:00:00"), ("01T11:00:00", "01T12:00:00")],
+        "p3": [("01T20:00:00", "02T08:00:00"), ("01T21:00:00", "01T21:10:00"), ("02T07:59:30", "02T09:00:00")],
+    }
+    rows = [(f"{p}{i}", p, "g", f"2026-10-{a}", f"2026-10-{b}", None, None, base) for p, ts in times.items() for i, (a, b) in enumerate(ts)]
+    schema = "SessionID string, PlayerID string, GameID string, StartTime string, EndTime string, x int, y int, ExportedAt timestamp"
+    found = sessions.overlapping_player_sessions(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(map(tuple, found)) == [("p1", 4, 3, 60.0), ("p3", 3, 3, 10.5)]
