@@ -64,12 +64,10 @@ def revenue_share(totals: DataFrame, key: str = "item", value: str = "total_sale
     v = F.col(value)
     finite = totals.where(~F.isnan(v) & (v != float("inf")) & (v != float("-inf")))
     ranked = global_rank(finite, [v.desc()], out_col="rank", method="rank")
-    # The grand total is one row, taken from the ranked (checkpointed) rows; it is
-    # joined on a constant key and broadcast.
-    grand = ranked.agg(F.sum(value).alias("_total")).withColumn("_k", F.lit(1))
+    # The grand total is one row, taken from the ranked (checkpointed) rows.
+    grand = ranked.agg(F.sum(value).alias("_total"))
     return (
-        ranked.withColumn("_k", F.lit(1))
-        .join(F.broadcast(grand), "_k")
+        ranked.crossJoin(F.broadcast(grand))
         .select(
             key,
             value,

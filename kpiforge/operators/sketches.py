@@ -121,10 +121,10 @@ def heavy_hitters(items: DataFrame, phi: float = 0.002, eps: float = 0.0005) ->
         .agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
         .checkpoint(eager=True)
     )
-    total = merged.where(F.col("item").isNull()).select(F.col("rows").alias("_n"), F.lit(1).alias("_k"))
-    counts = merged.where(F.col("item").isNotNull()).withColumn("_k", F.lit(1))
+    total = merged.where(F.col("item").isNull()).select(F.col("rows").alias("_n"))
+    counts = merged.where(F.col("item").isNotNull())
     return (
-        counts.join(F.broadcast(total), "_k")
+        counts.crossJoin(F.broadcast(total))  # one row
         .where(F.col("count") >= F.lit(phi - eps) * F.col("_n"))
         .select("item", F.col("count").cast("double").alias("count_est"))
     )

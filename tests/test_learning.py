@@ -90,3 +90,21 @@ def test_sample_meets_its_bounds_on_a_large_table(spark):
     assert abs(sample.avg_xp - full[1]) <= 0.03 * full[1]
     assert abs(sample.avg_quests - full[2]) <= 0.03 * full[2]
     clean.unpersist()
+
+
+def test_forecast_follows_level_and_weekday(spark):
+    first = dt.date(2026, 10, 5)
+    # Made-up sales over four whole weeks: a large and a small store, both selling double on Saturdays.
+    rows = [
+        (store, (first + dt.timedelta(days=i)).isoformat(), "pen", str(cost * (2 if i % 7 == 5 else 1)))
+        for store, cost in (("large", 80.0), ("small", 8.0))
+        for i in range(28)
+    ]
+    # A store that opened late and had one sale without a usable amount.
+    rows += [("new", "2026-10-25", "pen", "inf")] + [("new", f"2026-10-{d}", "pen", "40") for d in range(26, 32)] + [("new", "2026-11-01", "pen", "40")]
+    found = learning.store_revenue_forecast(spark.createDataFrame(rows, "store string, date string, item string, cost string")).collect()
+    revenue = {(r.store, str(r.sale_date)): r.revenue for r in found}
+    assert len(found) == 21 and {d for _, d in revenue} == {f"2026-11-0{d}" for d in range(2, 9)}
+    for store, usual in (("large", 80), ("small", 8), ("new", 35)):
+        assert abs(revenue[store, "2026-11-03"] / usual - 1) < 0.1
+        assert 1.7 < revenue[store, "2026-11-07"] / revenue[store, "2026-11-03"] < 2.1
