@@ -84,7 +84,8 @@ def classify(text: str, compressors: list[tuple[str, zstandard.ZstdCompressor]])
     to the language that is more frequent in training.
     """
     words = dict.fromkeys(_WORDS.findall(text.lower()))
-    if not words or not compressors:
+    # Superscripts and fractions match as words too, but are no letters.
+    if not compressors or not any(c.isalpha() for word in words for c in word):
         return UNDETERMINED, 0.0, True
     data = " ".join(words).encode("utf-8", "replace")
     sizes = [len(c.compress(data)) for _, c in compressors]

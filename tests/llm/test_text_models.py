@@ -22,7 +22,7 @@ def test_held_out_languages_are_recognised(spark):
 
 def test_texts_without_letters_are_undetermined(spark):
     model = language_id.LanguageModel((("aa", b"some words of the first language"), ("bb", b"andere woerter hier drin")))
-    rows = language_id.identify_languages(documents(spark, [None, "", "12 !?", "some words"]), model).collect()
+    rows = language_id.identify_languages(documents(spark, [None, "", "12 !? ½ ²", "some words"]), model).collect()
     assert [(r.lang_pred, r.rejected) for r in sorted(rows)] == [("und", True)] * 3 + [("aa", False)]
 
 
