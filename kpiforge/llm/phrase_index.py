@@ -153,7 +153,9 @@ MATCHES = "segment long, row int, doc_id long, n_words long, hits array<int>, it
 def _look_up(window: int, slop: int):
     def run(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            # One segment at a time: a batch may hold many, and each is large once it is read back.
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 yield _match(_Segment(row), _phrases(row["items"], window), slop)
 
     return run
