@@ -23,6 +23,8 @@ SAMPLE_CHARS = 2_000
 """Characters taken of each training document."""
 DICTIONARY_BYTES = 32_768
 LEVEL = 9
+BLOCK_BYTES = 4_096
+"""Bytes compressed at once.  In a longer block the text would serve as its own dictionary."""
 MIN_MARGIN = 0.005
 """Least relative gap between the two smallest sizes for an accepted answer."""
 MIN_BYTES = 40
@@ -80,15 +82,18 @@ def _compressors(model: LanguageModel) -> list[tuple[str, zstandard.ZstdCompress
 def classify(text: str, compressors: list[tuple[str, zstandard.ZstdCompressor]]) -> tuple[str, float, bool]:
     """(language, margin, rejected) of one text.
 
-    Each distinct word counts once: repetition says nothing about the language.  Ties go
-    to the language that is more frequent in training.
+    Each distinct word counts once: repetition says nothing about the language.  The words
+    are compressed in blocks and the sizes added up, so that the dictionaries count as much
+    in a long text as in a short one.  Ties go to the language that is more frequent in
+    training.
     """
     words = dict.fromkeys(_WORDS.findall(text.lower()))
     # Superscripts and fractions match as words too, but are no letters.
     if not compressors or not any(c.isalpha() for word in words for c in word):
         return UNDETERMINED, 0.0, True
     data = " ".join(words).encode("utf-8", "replace")
-    sizes = [len(c.compress(data)) for _, c in compressors]
+    blocks = [data[at : at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
+    sizes = [sum(len(c.compress(block)) for block in blocks) for _, c in compressors]
     best = min(range(len(sizes)), key=sizes.__getitem__)
     second = min((s for i, s in enumerate(sizes) if i != best), default=2 * sizes[best])
     margin = (second - sizes[best]) / second

@@ -26,6 +26,21 @@ def test_texts_without_letters_are_undetermined(spark):
     assert [(r.lang_pred, r.rejected) for r in sorted(rows)] == [("und", True)] * 3 + [("aa", False)]
 
 
+def test_very_long_texts_keep_their_language():
+    rng = random.Random(7)
+
+    def words(syllables, n):
+        return " ".join("".join(rng.choices(syllables, k=rng.randint(2, 5))) for _ in range(n))
+
+    # Made-up languages that share half of their syllables.
+    shared, first, second = ([a + b + c for a in x for b in "aeiou" for c in "nrst"] for x in ("bdfg", "hklm", "pvwz"))
+    model = language_id.LanguageModel((("aa", words(shared + first, 3_000).encode()), ("bb", words(shared + second, 3_000).encode())))
+    text = words(shared + second, 300_000)
+    assert len(text) > 3_000_000
+    lang, _, rejected = language_id.classify(text, language_id._compressors(model))
+    assert (lang, rejected) == ("bb", False)
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
