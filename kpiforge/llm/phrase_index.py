@@ -216,11 +216,13 @@ def match_benchmark(
         F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item_id"), utf8("text").alias("text")
     )
     size = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(size // BLOCK_BYTES + 1))
+    n_blocks = size // BLOCK_BYTES + 1
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
     blocks = passages.groupBy(block.alias("block")).agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
     # With an empty benchmark one empty block still gives every document its row.
     none = index.sparkSession.range(1).select(F.col("id").alias("block"), F.array().cast(blocks.schema["items"].dataType).alias("items"))
-    blocks = stored(blocks.union(none).coalesce(1), "benchmark-blocks")
+    # At most one task per block: a small benchmark is one file, a large one is built and written in parallel.
+    blocks = stored(blocks.union(none).coalesce(n_blocks), "benchmark-blocks")
     if size:
         blocks = blocks.where(F.size("items") > 0)
     found = index.crossJoin(blocks.select("items")).mapInArrow(_look_up(window, slop), MATCHES)
