@@ -20,8 +20,8 @@ from kpiforge.llm.common import executors_ready, only, stored
 from kpiforge.llm.shingles import shingle_hashes
 
 SHINGLE = 5
-FRACTION = 8
-"""One hash in so many is kept."""
+FRACTION = 2
+"""One hash in so many is kept.  Few are left out, so that short texts are found in long ones too."""
 HASH_BYTES = 6
 
 
