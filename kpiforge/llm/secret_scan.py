@@ -3,8 +3,8 @@
 Known forms are patterns.  Other candidates are long unbroken strings; a window slides
 over each, and the Shannon entropy of its characters is kept up to date by changing the
 counts of the one character that leaves and the one that enters.  Every character class
-has its own threshold.  Strings that match the allow-list are not reported.  All steps
-are built-in DataFrame functions.
+has its own threshold.  UUIDs are not reported, and windows that touch a harmless word do
+not count.  All steps are built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -49,9 +49,12 @@ CLASSES = (
         3.7,
     ),
 )
-# Values that look random and are none: UUIDs, running alphabets or digits, and documented placeholders.
-ALLOWED = (
-    r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+# Values that look random and are none.
+UUID = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+# Parts that are no secret, though what is joined to them may be one: example keys of public
+# documentation, running alphabets or digits, and words of placeholders.
+HARMLESS = (
+    r"(?i)wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY|je7MtGbClwBF/2Zp9Utk/h3yCo8nvbEXAMPLEKEY"
     r"|abcdefghij|0123456789|example|placeholder|changeme|your[_-]?(api|secret|token|key)"
 )
 
@@ -128,7 +131,10 @@ def peak_entropy(value: Column, chars: CharClass) -> Column:
 
 
 def _random(chars: CharClass):
-    return lambda m: ~m["value"].rlike(ALLOWED) & (peak_entropy(m["value"], chars) >= chars.min_bits)
+    # The windows that touch no harmless part are those that lie between two of them.
+    return lambda m: ~m["value"].rlike(UUID) & F.exists(
+        F.split(m["value"], HARMLESS, -1), lambda part: peak_entropy(part, chars) >= chars.min_bits
+    )
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
