@@ -4,7 +4,7 @@ A page is read as a sequence of words and tags.  Words score positive, tags nega
 one linear scan finds the contiguous stretch with the highest sum.  Tag weights come from
 labelled pages, those that mark their content with one ``article`` or ``main`` element:
 tags that mostly stand outside it cost more.  Menus, notices, forms and the like are taken
-out first, wherever they stand.
+out first, wherever they stand.  A form that holds most of the page's words stays.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ UNKNOWN_COST = 1.0
 CONTENT = frozenset({"article", "main"})
 # Elements that hold no article text.
 NEVER = frozenset(
-    "script style noscript template head title nav aside footer form button select textarea input iframe object svg canvas dialog menu".split()
+    "script style noscript template head title nav aside footer button select textarea input iframe object svg canvas dialog menu".split()
 )
+# What may stand in a head; any other tag ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template head".split())
 # Words in a class, id or role that name what surrounds an article.
 AROUND = frozenset(
     "ad ads advert advertisement sponsor sponsored banner promo popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs "
@@ -66,8 +68,28 @@ class PageReader(HTMLParser):
         self.steps: list[tuple[str, str, bool]] = []
         self.open: list[tuple[str, str, bool]] = []
         self.around = self.content = self.contents = 0
+        self.words = 0
+        # The outermost open form, as (first step, words before it), and the closed ones, as (first step, end, words).
+        self.form: tuple[int, int] | None = None
+        self.forms: list[tuple[int, int, int]] = []
+
+    def _end_form(self):
+        if self.form:
+            start, before = self.form
+            self.forms.append((start, len(self.steps), self.words - before))
+            self.form = None
+
+    def close(self):
+        super().close()
+        self._end_form()
+        for start, end, words in reversed(self.forms):
+            if 2 * words <= self.words:
+                del self.steps[start:end]
+        self.forms = []
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or (self.open and self.open[-1][0] == "head" and tag not in IN_HEAD):
+            self.handle_endtag("head")
         name, around = _names(tag, attrs)
         # The page's header goes; an article's own header has its title.
         around = around or (tag == "header" and not self.content)
@@ -75,8 +97,11 @@ class PageReader(HTMLParser):
             # Content never lies in a menu or notice; one that was not closed ends here.
             self.open = [(t, n, False) for t, n, _ in self.open]
             self.around, around = 0, False
+            self._end_form()
             self.contents += 1
         if not self.around and not around:
+            if tag == "form" and not self.form:
+                self.form = len(self.steps), self.words
             self.steps.append(("tag", name, bool(self.content)))
         if tag not in VOID:
             self.open.append((tag, name, around))
@@ -92,10 +117,14 @@ class PageReader(HTMLParser):
             self.content -= closed in CONTENT
             if not self.around and not around:
                 self.steps.append(("tag", name, bool(self.content)))
+            if closed == "form" and not any(t == "form" for t, _, _ in self.open):
+                self._end_form()
             if closed == tag:
                 return
 
     def handle_data(self, data):
+        if not self.open or self.open[-1][0] not in ("script", "style"):
+            self.words += len(data.split())
         if not self.around:
             self.steps.append(("text", data, bool(self.content)))
 

@@ -73,6 +73,17 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert costs["article"] > costs["p"]
 
 
+def test_pages_keep_their_text_in_a_form_or_after_an_open_head():
+    text = "Many words of the only text that this page has"
+    menu = "<nav><a>Home</a></nav>"
+    pages = [
+        f"<html><head><title>T</title></head><body><form>{menu}<p>{text}</p><input></form></body></html>",
+        f"<html><head><title>T</title><body>{menu}<p>{text}</p></body></html>",
+        f"<head><title>T</title><p>{text}</p><form>Your mail <input></form>",
+    ]
+    assert [main_text.extract(page, {}) for page in pages] == [text] * 3
+
+
 def test_best_stretch_is_the_largest_sum():
     rng = random.Random(3)
     for _ in range(200):
