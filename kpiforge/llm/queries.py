@@ -9,6 +9,7 @@ from kpiforge.llm import (
     containment,
     language_id,
     main_text,
+    packing,
     phrase_index,
     repeated_spans,
     secret_scan,
@@ -16,6 +17,7 @@ from kpiforge.llm import (
     simhash,
     source_mix,
     token_count,
+    token_pieces,
 )
 from kpiforge.llm.common import read_table
 
@@ -106,3 +108,16 @@ def main_text_query(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     found = main_text.extract_pages(pages, main_text.fit_tag_costs(pages))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def packed_sequence_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens, placed in training sequences of 4096."""
+    pieces = token_pieces.token_pieces(read_table(spark, folder, "documents"), token_pieces.default_tokenizer())
+    sized = pieces.select(
+        "doc_id",
+        "piece",
+        "start",
+        F.expr(f"cast(octet_length(tokens) div {token_pieces.ID_BYTES} as long)").alias("length"),
+        F.crc32("tokens").alias("ids_crc32"),
+    )
+    return packing.pack(sized, "length", token_pieces.SEQUENCE)
