@@ -105,6 +105,8 @@ def pack(items: DataFrame, size_col: str, capacity: int) -> DataFrame:
     of their own; an empty table gives an empty result.  A size outside the range is an error.
     """
     executors_ready(items)
+    # Written first, so that no task packs and makes its rows in Python at once.
+    items = stored(items, "items-to-pack")
     size = F.col(f"`{size_col}`").cast("long")
     checked = F.when(size.between(1, capacity), size).otherwise(F.raise_error(F.lit(f"sizes must be from 1 to {capacity}")))
     row = F.struct(*[F.col(f"`{c}`") for c in items.columns])

@@ -23,7 +23,7 @@ SEQUENCE = 4096
 END = 1
 """The id that ends each document."""
 ID_BYTES = 4
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 REMEMBERED_BYTES = 64
 """Longer words are not remembered."""
 SMALL_LETTERS = "a-zß-öø-ÿ"
