@@ -104,30 +104,31 @@ def peak_entropy(value: Column, chars: CharClass) -> Column:
     """
     w = chars.window
     term = F.array(*[F.lit(c * log2(c) if c else 0.0) for c in range(w + 2)])
-
-    def slot(i: Column) -> Column:
-        return F.instr(F.lit(chars.alphabet), F.substring(value, i, F.lit(1)))
-
-    def step(acc: Column, i: Column) -> Column:
-        come, gone = slot(i), F.when(i > w, slot(F.greatest(i - w, F.lit(1)))).otherwise(F.lit(0))
-        more, less = F.get(acc["counts"], come), F.get(acc["counts"], gone)
-        change = F.when(come == gone, F.lit(0.0)).otherwise(
-            F.get(term, more + 1) - F.get(term, more) + F.when(gone > 0, F.get(term, less - 1) - F.get(term, less)).otherwise(0.0)
+    # Each character's place in the alphabet, looked up once; the array is shifted by a window
+    # to give the characters that leave, with 0 as long as none does.
+    come = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(chars.alphabet), c))
+    gone = F.concat(F.array_repeat(F.lit(0), w), come)
+    moves = F.slice(F.arrays_zip(come.alias("come"), gone.alias("gone"), F.sequence(F.lit(1), F.length(value)).alias("at")), 1, F.length(value))
+
+    def step(acc: Column, move: Column) -> Column:
+        more, less = F.get(acc["counts"], move["come"]), F.get(acc["counts"], move["gone"])
+        leaves = move["gone"] > 0
+        change = F.when(move["come"] == move["gone"], F.lit(0.0)).otherwise(
+            F.get(term, more + 1) - F.get(term, more) + F.when(leaves, F.get(term, less - 1) - F.get(term, less)).otherwise(0.0)
         )
         total = acc["total"] + change
         return F.struct(
             F.transform(
-                acc["counts"], lambda c, k: c + F.when(k == come, 1).otherwise(0) - F.when((k == gone) & (gone > 0), 1).otherwise(0)
+                acc["counts"], lambda c, k: c + (k == move["come"]).cast("int") - ((k == move["gone"]) & leaves).cast("int")
             ).alias("counts"),
             total.alias("total"),
-            F.when(i >= w, F.least(acc["least"], total)).otherwise(acc["least"]).alias("least"),
+            F.when(move["at"] >= w, F.least(acc["least"], total)).otherwise(acc["least"]).alias("least"),
         )
 
     start = F.struct(
         F.array_repeat(F.lit(0), len(chars.alphabet) + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(w * log2(w)).alias("least")
     )
-    end = F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step)
-    return F.lit(log2(w)) - end["least"] / w
+    return F.lit(log2(w)) - F.aggregate(moves, start, step)["least"] / w
 
 
 def _random(chars: CharClass):
