@@ -51,7 +51,7 @@ def parse_purchases(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def _sale_date() -> F.Column:
+def sale_date() -> F.Column:
     """The date field as a date; null unless it is a valid one."""
     return F.when(F.col("date").rlike(DATE_PATTERN), F.col("date").try_cast("date"))
 
@@ -60,7 +60,7 @@ def typed_sales(lines: DataFrame) -> DataFrame:
     """The parsed lines with their date and cost typed; either is null where its text is invalid."""
     parsed = parse_purchases(lines)
     return parsed.select(
-        *_ids(parsed), _sale_date().alias("sale_date"), "store", "item", "cost", cost_value_col(F.col("cost")).alias("cost_value"), "payment"
+        *_ids(parsed), sale_date().alias("sale_date"), "store", "item", "cost", cost_value_col(F.col("cost")).alias("cost_value"), "payment"
     )
 
 
@@ -278,7 +278,7 @@ def daily_revenue_by_store(parsed: DataFrame) -> DataFrame:
     """Revenue and valid lines per store and sale date (the date written in the line)."""
     return (
         _valid_store_lines(parsed)
-        .withColumn("sale_date", _sale_date())
+        .withColumn("sale_date", sale_date())
         .where(F.col("sale_date").isNotNull())
         .groupBy("store", "sale_date")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("cost_value").alias("revenue"))
@@ -295,7 +295,7 @@ def daily_top_item_per_store(parsed: DataFrame) -> DataFrame:
     counts = (
         parsed.select(
             lstrip_ws(F.col("store")).alias("store"),
-            _sale_date().alias("sale_date"),
+            sale_date().alias("sale_date"),
             lstrip_ws(F.col("item")).alias("item"),
         )
         .where((F.col("store") != "") & (F.col("item") != "") & F.col("sale_date").isNotNull())

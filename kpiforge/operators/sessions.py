@@ -313,7 +313,7 @@ def weekly_game_churn(latest: DataFrame) -> DataFrame:
     )
 
 
-def _starts(latest: DataFrame) -> DataFrame:
+def known_game_starts(latest: DataFrame) -> DataFrame:
     """Sessions of a known game with a valid start."""
     start = parse_utc_timestamp(F.col("StartTime"))
     return latest.select("PlayerID", "GameID", "SessionID", start.alias("start")).where(
@@ -324,7 +324,7 @@ def _starts(latest: DataFrame) -> DataFrame:
 def game_switches(latest: DataFrame) -> DataFrame:
     """Per pair of games, how often a player's next session is in the other game."""
     played = with_previous(
-        _starts(latest), ["PlayerID"], ["start", "SessionID"], _bucket(F.col("start"), SECONDS_PER_DAY), ["GameID"]
+        known_game_starts(latest), ["PlayerID"], ["start", "SessionID"], _bucket(F.col("start"), SECONDS_PER_DAY), ["GameID"]
     )
     return (
         played.select(F.col("previous.GameID").alias("from_game"), F.col("GameID").alias("to_game"), "PlayerID")
@@ -345,7 +345,7 @@ def game_churn_signals(latest: DataFrame) -> DataFrame:
     """
     pair = ["GameID", "PlayerID"]
     day = _bucket(F.col("start"), SECONDS_PER_DAY)
-    gaps = with_previous(_starts(latest), pair, ["start", "SessionID"], day, ["start"]).where("previous is not null")
+    gaps = with_previous(known_game_starts(latest), pair, ["start", "SessionID"], day, ["start"]).where("previous is not null")
     weekly = gaps.groupBy(*pair, F.trunc(utc_date(F.col("start")), "week").alias("week")).agg(
         (F.sum(F.unix_micros("start") - F.unix_micros("previous.start")) / F.count(F.lit(1)) / 3.6e9).alias("gap")
     )

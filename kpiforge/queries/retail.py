@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiforge.operators import ranking, retail
+from kpiforge.operators import ranking, refunds, retail, sales_patterns
 from kpiforge.queries.sql_parts import PARSED_CTE, WS, valid_cost
 from kpiforge.session import scratch_path
 from kpiforge.sources.formats import write_parquet
@@ -253,3 +253,67 @@ SELECT ltrim(store, {WS}) AS store, count(*)::BIGINT AS lines, sum(cost_value) A
        coalesce(sum(cost_value) FILTER (WHERE again), 0) AS repeated_revenue
 FROM valid JOIN marked USING (file_name, byte_offset) WHERE ltrim(store, {WS}) <> '' GROUP BY 1
 """
+
+
+def refund_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sale behind each refund."""
+    return refunds.refund_matches(_parsed(spark, tables_dir))
+
+
+def revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by store, item and payment with every subtotal."""
+    return sales_patterns.revenue_cube(_parsed(spark, tables_dir))
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of items of the same purchases."""
+    return sales_patterns.items_bought_together(_parsed(spark, tables_dir))
+
+
+def store_revenue_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a store's revenue moved to a new level."""
+    return sales_patterns.store_revenue_breaks(_parsed(spark, tables_dir))
+
+
+_TRIMMED_CTE = f"""{PARSED_CTE},
+trimmed AS (
+    SELECT * REPLACE (ltrim(store, {WS}) AS store, ltrim(item, {WS}) AS item) FROM valid
+)"""
+
+REFUND_MATCHES_SQL = f"""
+WITH {_TRIMMED_CTE.strip()},
+usable AS (
+    SELECT *, TRY_CAST(date AS DATE) AS day, (date, time, file_name, byte_offset) AS place FROM trimmed
+    WHERE store <> '' AND item <> '' AND isfinite(cost_value) AND regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+      AND TRY_CAST(date AS DATE) IS NOT NULL AND regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]')
+)
+SELECT r.file_name, r.byte_offset, r.store, r.item, -any_value(r.cost_value) AS refund,
+       arg_max(s.file_name, s.place) AS sale_file, arg_max(s.byte_offset, s.place) AS sale_offset,
+       CAST(any_value(r.day) - arg_max(s.day, s.place) AS INTEGER) AS days_between
+FROM usable r LEFT JOIN usable s
+  ON s.store = r.store AND s.item = r.item AND s.cost_value > 0 AND s.cost_value >= -r.cost_value AND s.place < r.place
+WHERE r.cost_value < 0
+GROUP BY r.file_name, r.byte_offset, r.store, r.item
+"""
+
+REVENUE_CUBE_SQL = f"""
+WITH {_TRIMMED_CTE.strip()}
+SELECT store, item, payment, count(*) AS lines, sum(cost_value) AS revenue FROM trimmed
+GROUP BY CUBE (store, item, payment) HAVING count(*) > 0
+"""
+
+ITEMS_BOUGHT_TOGETHER_SQL = f"""
+WITH {_TRIMMED_CTE.strip()},
+bought AS (
+    SELECT DISTINCT store, date, time, payment, item FROM trimmed
+    WHERE store <> '' AND item <> '' AND cost_value > 0 AND isfinite(cost_value)
+),
+sold AS (SELECT item, count(*) AS n FROM bought GROUP BY item),
+total AS (SELECT count(*) AS n FROM (SELECT DISTINCT store, date, time, payment FROM bought)),
+pairs AS (
+    SELECT a.item AS item_a, b.item AS item_b, count(*) AS purchases
+    FROM bought a JOIN bought b USING (store, date, time, payment) WHERE a.item < b.item GROUP BY 1, 2
+)
+SELECT item_a, item_b, purchases, purchases * total.n / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN sold a ON a.item = item_a JOIN sold b ON b.item = item_b, total
+"""

@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from kpiforge import schemas
 from kpiforge.functions.times import parse_utc_timestamp, utc_hour_start
 from kpiforge.operators import games
+from kpiforge.operators.journeys import VISIT_GAP_MINUTES, play_visits
+from kpiforge.operators.sessions import upsert_sessions
 from kpiforge.plans import game_kpis
 from kpiforge.sources.formats import write_parquet
 from kpiforge.streaming.runner import Run, UpdateLog, overwrite_sink, run_available, run_to_end
@@ -107,8 +109,6 @@ def run_upsert_stream(
     log = UpdateLog(table_path, ["SessionID"], [F.col("ExportedAt").desc()])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        from kpiforge.operators.sessions import upsert_sessions
-
         log.write(upsert_sessions(batch.select(*UPSERT_COLUMNS)), batch_id)
 
     run(lambda: session_exports(spark, exports_folder, files_per_batch), write, checkpoint, "append")
@@ -208,3 +208,44 @@ def run_hourly_starts_stream(
         .groupBy("window_start", "window_end")
         .agg(F.sum("session_rows").alias("session_rows"), F.sum("players").alias("players"))
     )
+
+
+VISIT_COLUMNS = ["SessionID", "PlayerID", "StartTime", "EndTime", "ExportedAt"]
+VISITS_SCHEMA = "PlayerID string, visit_start timestamp, visit_end timestamp, sessions long, batch_id long"
+
+
+def run_visits_stream(
+    spark: SparkSession,
+    exports_folder: str,
+    out_dir: str,
+    checkpoint: str,
+    gap_minutes: float = VISIT_GAP_MINUTES,
+    files_per_batch: int = 1,
+    run: Run = run_to_end,
+) -> DataFrame:
+    """Keep each player's visits current as exports arrive; returns them after the last file.
+
+    Every batch is merged into a log of sessions.  The visits of all players it touches are
+    then made anew from that log and written together, so however late a record comes, it can
+    extend, join or split visits, and those that are gone leave no row.  Reading takes each
+    player's visits from the last batch that touched the player.
+    """
+    out_dir = out_dir.rstrip("/")
+    sessions = UpdateLog(f"{out_dir}/sessions", ["SessionID"], [F.col("ExportedAt").desc()])
+    visits = UpdateLog(f"{out_dir}/visits")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sessions.write(upsert_sessions(batch.select(*VISIT_COLUMNS)), batch_id)
+        own = batch.sparkSession
+        records = own.read.parquet(sessions.path)
+        # A correction may also move a session to another player; both are touched.
+        corrected = records.where(F.col("batch_id") == batch_id).select("SessionID")
+        touched = records.join(corrected, "SessionID", "left_semi").select("PlayerID").distinct()
+        made = play_visits(sessions.read(own).join(touched, "PlayerID", "left_semi"), gap_minutes)
+        # A player who has no visit any more gets a row that says so.
+        visits.write(touched.join(made, "PlayerID", "left"), batch_id)
+
+    run(lambda: session_exports(spark, exports_folder, files_per_batch), write, checkpoint, "append")
+    written = spark.read.schema(VISITS_SCHEMA).parquet(visits.path)
+    last = written.groupBy("PlayerID").agg(F.max("batch_id").alias("batch_id"))
+    return written.join(last, ["PlayerID", "batch_id"]).where("visit_start is not null").drop("batch_id")

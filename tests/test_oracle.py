@@ -4,12 +4,13 @@ import pytest
 
 from kpiforge.queries import games as game_queries
 from kpiforge.queries import jobs as job_queries
+from kpiforge.queries import journeys as journey_queries
 from kpiforge.queries import retail as retail_queries
 from tests.conftest import tables_dir
 from tests.frames import assert_same_rows, duck_rows
 
 CASES = []
-for module in (retail_queries, game_queries, job_queries):
+for module in (retail_queries, game_queries, job_queries, journey_queries):
     for attr in sorted(dir(module)):
         if attr.endswith("_SQL") and hasattr(module, attr[:-4].lower()):
             CASES.append((module, attr[:-4].lower(), attr))
