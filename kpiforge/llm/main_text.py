@@ -3,15 +3,19 @@
 A page is read as a sequence of words and tags.  Words score positive, tags negative, and
 one linear scan finds the contiguous stretch with the highest sum.  Tag weights come from
 labelled pages, those that mark their content with one ``article`` or ``main`` element:
-tags that mostly stand outside it cost more.  Menus, notices, forms and the like are taken
-out first, wherever they stand.  A form that holds most of the page's words stays.
+tags that mostly stand outside it cost more.  Menus, scripts and the like are taken out
+first, wherever they stand.  So are forms and elements that their class names as notices,
+sidebars or comments, but not if the page marks no content and they hold most of its words.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 from math import log
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,25 +43,58 @@ AROUND = frozenset(
     "sidebar aside footer header masthead cookie cookies consent notice notices alert comment comments respond disqus share social "
     "related recommended newsletter subscribe signup login search pagination widget toolbar complementary contentinfo".split()
 )
-# Words that mark a container of the content, whatever else its class says.
-INSIDE = frozenset("article content main body text story entry with has".split())
+COMMENTS = frozenset("comment comments respond disqus".split())
+# With one of these words a name tells how the page is laid out, as in "no-sidebar".
+LAYOUT = frozenset("no not non has have with without is on off open opened closed enabled disabled active hidden visible".split())
+# Words that mark a container of the content; its header holds the title.
+INSIDE = frozenset("article content main body text story entry post page".split())
+HEADERS = frozenset("header masthead banner".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time "
     "tt u var wbr".split()
 )
+# Start tags that end an open paragraph, and those that end an open element of the same kind.
+AFTER_PARAGRAPH = frozenset(
+    "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p "
+    "pre section table ul".split()
+)
+AFTER_ITEM = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "option": ("option",),
+    "tr": ("tr",),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tbody": ("thead", "tbody"),
+}
+ITEM_PARENTS = frozenset("ul ol menu dl select table article main".split())
 _WORDS = re.compile(r"[a-z]+")
 
 
-def _names(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[str, bool]:
-    """The tag's name for weighing (with its first class), and whether it surrounds the content."""
-    values = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "style", "aria-hidden")}
-    hidden = any(k == "hidden" for k, _ in attrs) or values.get("aria-hidden") == "true"
-    hidden = hidden or "display:none" in values.get("style", "").replace(" ", "")
-    said = {w for k in ("class", "id", "role") for w in _WORDS.findall(values.get(k, ""))}
-    kind = values.get("class", "").split()
-    around = tag in NEVER or hidden or (bool(said & AROUND) and not said & INSIDE and tag not in CONTENT and tag not in ("html", "body"))
-    return f"{tag}.{kind[0]}" if kind else tag, around
+def _surrounds(names: list[str]) -> bool:
+    """Whether one of an element's class names, ids and roles says that it surrounds the content."""
+    found = False
+    for name in names:
+        words = frozenset(_WORDS.findall(name))
+        if len(words) == 1 and words <= INSIDE:
+            return False
+        around = words & AROUND
+        found |= bool(around) and not words & LAYOUT and not (around <= HEADERS and words & INSIDE)
+    return found
+
+
+class _Element(NamedTuple):
+    """An open element.  If it is in doubt, its text goes unless the page has no other."""
+
+    tag: str
+    name: str
+    around: bool = False
+    comments: bool = False
+    content: bool = False
+    doubt: tuple[int, int] | None = None
+    """The steps and words before it."""
 
 
 class PageReader(HTMLParser):
@@ -66,64 +103,91 @@ class PageReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.steps: list[tuple[str, str, bool]] = []
-        self.open: list[tuple[str, str, bool]] = []
-        self.around = self.content = self.contents = 0
+        self.open: list[_Element] = []
+        self.count: Counter[str] = Counter()
+        self.around = self.comments = self.content = self.contents = 0
         self.words = 0
-        # The outermost open form, as (first step, words before it), and the closed ones, as (first step, end, words).
-        self.form: tuple[int, int] | None = None
-        self.forms: list[tuple[int, int, int]] = []
+        # Elements in doubt: first step, end, words.
+        self.doubts: list[tuple[int, int, int]] = []
 
-    def _end_form(self):
-        if self.form:
-            start, before = self.form
-            self.forms.append((start, len(self.steps), self.words - before))
-            self.form = None
+    def _settle(self, element: _Element):
+        if element.doubt:
+            start, before = element.doubt
+            self.doubts.append((start, len(self.steps), self.words - before))
 
     def close(self):
         super().close()
-        self._end_form()
-        for start, end, words in reversed(self.forms):
-            if 2 * words <= self.words:
-                del self.steps[start:end]
-        self.forms = []
+        for element in self.open:
+            self._settle(element)
+        depth = [0] * (len(self.steps) + 1)
+        for start, end, words in self.doubts:
+            if self.contents or 2 * words <= self.words:
+                depth[start] += 1
+                depth[end] -= 1
+        self.steps = [step for step, gone in zip(self.steps, accumulate(depth)) if not gone]
+
+    def _end_before(self, tag: str):
+        """End elements whose end tag may be left out before this start tag."""
+        if tag == "body" or (self.open and self.open[-1].tag == "head" and tag not in IN_HEAD):
+            self.handle_endtag("head")
+        if tag in AFTER_PARAGRAPH and self.count["p"]:
+            above = next((e.tag for e in reversed(self.open) if e.tag not in INLINE), None)
+            if above == "p":
+                self.handle_endtag("p")
+        items = AFTER_ITEM.get(tag, ())
+        if any(self.count[item] for item in items):
+            above = next((e.tag for e in reversed(self.open) if e.tag in items or e.tag in ITEM_PARENTS), None)
+            if above in items:
+                self.handle_endtag(above)
 
     def handle_starttag(self, tag, attrs):
-        if tag == "body" or (self.open and self.open[-1][0] == "head" and tag not in IN_HEAD):
-            self.handle_endtag("head")
-        name, around = _names(tag, attrs)
-        # The page's header goes; an article's own header has its title.
-        around = around or (tag == "header" and not self.content)
-        if tag in CONTENT and not self.content:
+        self._end_before(tag)
+        values = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "style", "aria-hidden")}
+        names = [name for k in ("class", "id", "role") for name in values.get(k, "").split()]
+        kind = values.get("class", "").split()
+        name = f"{tag}.{kind[0]}" if kind else tag
+        comments = tag not in ("html", "body") and _surrounds(names) and any(COMMENTS & set(_WORDS.findall(n)) for n in names)
+        comments = comments or self.comments > 0
+        is_content = tag in CONTENT and not comments
+        if is_content and not self.content:
             # Content never lies in a menu or notice; one that was not closed ends here.
-            self.open = [(t, n, False) for t, n, _ in self.open]
-            self.around, around = 0, False
-            self._end_form()
+            for element in self.open:
+                self._settle(element)
+            self.open = [_Element(e.tag, e.name) for e in self.open]
+            self.around = 0
             self.contents += 1
+        hidden = any(k == "hidden" for k, _ in attrs) or values.get("aria-hidden") == "true"
+        hidden = hidden or "display:none" in values.get("style", "").replace(" ", "")
+        # The page's header goes; an article's own header has its title.
+        around = not is_content and (tag in NEVER or hidden or (tag == "header" and not self.content))
+        doubt = not is_content and tag not in ("html", "body") and (tag == "form" or _surrounds(names))
+        at = (len(self.steps), self.words) if doubt and not self.around and not around else None
         if not self.around and not around:
-            if tag == "form" and not self.form:
-                self.form = len(self.steps), self.words
             self.steps.append(("tag", name, bool(self.content)))
         if tag not in VOID:
-            self.open.append((tag, name, around))
+            self.open.append(_Element(tag, name, around, comments, is_content, at))
+            self.count[tag] += 1
             self.around += around
-            self.content += tag in CONTENT
+            self.comments += comments
+            self.content += is_content
 
     def handle_endtag(self, tag):
-        if tag not in (t for t, _, _ in reversed(self.open)):
+        if not self.count[tag]:
             return
         while True:
-            closed, name, around = self.open.pop()
-            self.around -= around
-            self.content -= closed in CONTENT
-            if not self.around and not around:
-                self.steps.append(("tag", name, bool(self.content)))
-            if closed == "form" and not any(t == "form" for t, _, _ in self.open):
-                self._end_form()
-            if closed == tag:
+            element = self.open.pop()
+            self.count[element.tag] -= 1
+            self.around -= element.around
+            self.comments -= element.comments
+            self.content -= element.content
+            if not self.around and not element.around:
+                self.steps.append(("tag", element.name, bool(self.content)))
+            self._settle(element)
+            if element.tag == tag:
                 return
 
     def handle_data(self, data):
-        if not self.open or self.open[-1][0] not in ("script", "style"):
+        if not self.open or self.open[-1].tag not in ("script", "style"):
             self.words += len(data.split())
         if not self.around:
             self.steps.append(("text", data, bool(self.content)))

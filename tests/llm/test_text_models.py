@@ -2,13 +2,14 @@
 
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from kpiforge.llm import language_id, main_text, token_count
 from kpiforge.llm.common import read_table
-from tests.llm.frames import documents, odd_texts
+from tests.llm.frames import SCHEMA, documents, odd_texts
 
 
 def test_held_out_languages_are_recognised(spark):
@@ -84,6 +85,42 @@ def test_pages_keep_their_text_in_a_form_or_after_an_open_head():
     assert [main_text.extract(page, {}) for page in pages] == [text] * 3
 
 
+TEXT = "Many words of the only text that this page has"
+AROUND_IT = {
+    "comments as articles": f'<article><p>{TEXT}</p></article><article class="comment-body"><p>First! I was here before all of you others</p></article>',
+    "comments inside the article": f'<article><p>{TEXT}</p><div id="comments"><article><p>First! I was here before all of you others</p></article></div></article>',
+    "a longer form inside": f"<article><p>{TEXT}</p><form><p>{'Sign up for all of our letters ' * 5}</p><input></form></article>",
+    "a notice without its end tag": f'<body><p class="notice">Closed today<p>{TEXT}</p>',
+    "a notice before an article": f'<body><p class="notice">Closed today<article>{TEXT}</article>',
+    "a wrapper that has no sidebar": f'<body><div class="no-sidebar"><p>{TEXT}</p></div>',
+    "a wrapper with buttons": f'<body><div class="wrap social-on"><nav>Home</nav><p>{TEXT}</p></div>',
+    "a wrapper named like a menu": f'<body><div class="menu-page-3"><p>{TEXT}</p></div>',
+    "a sidebar's content": f'<article><p>{TEXT}</p></article><div class="sidebar-content"><p>{"See also our other pages " * 3}</p></div>',
+    "list items without end tags": f'<body><ul><li class="share">Send<li>{TEXT}</ul>',
+}
+
+
+@pytest.mark.parametrize("case", AROUND_IT)
+def test_only_the_text_itself_is_left(case):
+    assert main_text.extract(f"<html><head><title>T</title></head>{AROUND_IT[case]}</html>", {}) == TEXT
+
+
+def test_unclosed_and_stray_tags_take_linear_time():
+    start = time.monotonic()
+    for opened, closed in (("<p>", "</p>"), ("<div>", "</i>"), ("<b>", "<hr>"), ('<div class="ad">', "</div>"), ("<li>", "</ul>")):
+        assert main_text.extract(f"<article>{TEXT}</article>" + opened * 100_000 + closed * 100_000, {}) == TEXT
+    assert time.monotonic() - start < 60
+
+
+def test_empty_tables_give_empty_results(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    model = language_id.fit_languages(docs)
+    assert language_id.identify_languages(docs, model).isEmpty()
+    assert token_count.count_tokens(docs, token_count.default_vocabulary()).isEmpty()
+    pages = spark.createDataFrame([], "page_id long, url string, html string, text string, tag string, inside int")
+    assert main_text.extract_pages(pages, main_text.fit_tag_costs(pages)).isEmpty()
+
+
 def test_best_stretch_is_the_largest_sum():
     rng = random.Random(3)
     for _ in range(200):
