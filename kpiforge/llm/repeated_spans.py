@@ -31,6 +31,9 @@ TRANSFORM_BYTES = 1 << 20
 """A transform is built once its contexts have this many bytes."""
 ANCHOR_BYTES = 900_000
 """Contexts of one anchor beyond this size are compared window by window instead."""
+WINDOW_ROWS = 5_000
+"""Occurrences of one window that a task compares; those of a more frequent one are dealt over ``WINDOW_PARTS``."""
+WINDOW_PARTS = 64
 BLOCK = 1 << 20
 """Windows of a long document that are anchored at once."""
 
@@ -300,10 +303,17 @@ def find_repeats(texts: DataFrame, length: int = MIN_BYTES, gram: int = GRAM) ->
     found = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search_transforms(length), FOUND)
     many = sliced.where(F.col("bytes") > ANCHOR_BYTES).select("anchor", "context", "data", "copies")
     windows = many.mapInArrow(_window_keys(length), "anchor long, context long, low int, window long, copies long")
-    twice = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1")
+    twice = windows.groupBy("window").agg(F.sum("copies").alias("n"), F.count("*").alias("rows")).where("n > 1")
+    twice = stored(twice.select("window", "rows"), "repeated-windows")
+    # The few windows that fill a task by themselves are dealt over many, by the context they are in.
+    often = twice.where(F.col("rows") > WINDOW_ROWS).select("window", F.lit(WINDOW_PARTS).alias("parts"))
+    part = F.pmod(F.xxhash64("context", "low"), F.coalesce("parts", F.lit(1))).cast("int")
+    windows = windows.join(often, "window", "left").withColumn("part", part).drop("parts")
+    parts = F.when(F.col("rows") > WINDOW_ROWS, WINDOW_PARTS).otherwise(1)
+    twice = twice.select("window", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
     # Neighbouring windows become one range: they differ from their position in order by the same number.
     in_order = Window.partitionBy("anchor", "context").orderBy("low")
-    ranges = windows.join(twice, "window").withColumn("range", F.col("low") - F.row_number().over(in_order))
+    ranges = windows.join(twice, ["window", "part"]).withColumn("range", F.col("low") - F.row_number().over(in_order))
     ranges = ranges.groupBy("anchor", "context", "range").agg(F.min("low").alias("low"), F.max("low").alias("high"))
     found = found.union(ranges.drop("range"))
 
