@@ -14,6 +14,9 @@ from kpiforge.operators import games, retail
 from kpiforge.plans import retail_reports
 from kpiforge.plans.game_kpis import run_game_kpis as run_game_kpis_job
 from kpiforge.plans.game_kpis import stack_kpis
+from kpiforge.plans.figures_history import FIGURES, publish_daily_figures
+from kpiforge.plans.name_master import write_name_master
+from kpiforge.plans.session_snapshots import take_snapshots
 from kpiforge.plans.session_facts import load_session_facts, stack_facts
 from kpiforge.session import scratch_path
 from kpiforge.sources import synthetic
@@ -21,7 +24,7 @@ from kpiforge.sources.tables import read_game_catalog, read_player_sessions, rea
 from kpiforge.sources.formats import read_csv_table, read_tsv, write_csv_table, write_parquet, write_tsv
 from kpiforge.queries import games as game_queries
 from kpiforge.queries import retail as retail_queries
-from kpiforge.queries.sql_parts import LATEST_CTE, duration, parse_time
+from kpiforge.queries.sql_parts import LATEST_CTE, PARSED_CTE, WS, duration, parse_time
 
 # Fixed parameters of the generator query, so its output is reproducible.
 GENERATOR_SEED = 42
@@ -107,6 +110,21 @@ def generate_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_name_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the map from store and item names to their master names, and return it."""
+    return write_name_master(spark, retail.parse_purchases(read_purchase_log(spark, tables_dir)), scratch_path(spark, "name-master"))
+
+
+def run_daily_figures_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the session figures of every day of exports, and return all their versions."""
+    versions = publish_daily_figures(spark, read_player_sessions(spark, tables_dir), scratch_path(spark, "daily-figures"))
+    return versions.select("day", "published_on", *FIGURES)
+
+
+def run_sessions_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a snapshot of the sessions table per week of exports, and return their sizes."""
+    return take_snapshots(spark, read_player_sessions(spark, tables_dir), scratch_path(spark, "snapshots")).drop("path")
+
 
 # ------------------------------------------------------------ reference SQL
 
@@ -169,3 +187,47 @@ SELECT SessionID,
        {duration('st', 'en')} AS SessionDuration, Genre
 FROM timed t LEFT JOIN games g ON g.GameID = t.GameID
 """
+
+RUN_NAME_MASTER_SQL = f"""
+WITH {PARSED_CTE.strip()},
+named AS (
+    SELECT 'store' AS kind, ltrim(store, {WS}) AS name, cost_value FROM valid
+    UNION ALL SELECT 'item', ltrim(item, {WS}), cost_value FROM valid
+),
+names AS (
+    SELECT kind, name, lower(regexp_replace(trim(name, {WS}), '[' || {WS} || ']+', ' ', 'g')) AS plain,
+           count(*) AS lines, sum(cost_value) AS revenue
+    FROM named WHERE name <> '' GROUP BY kind, name
+)
+SELECT kind, name, first_value(name) OVER (PARTITION BY kind, plain ORDER BY lines DESC, name) AS master_name,
+       lines, revenue, sum(revenue) OVER (PARTITION BY kind, plain) AS master_revenue
+FROM names
+"""
+
+RUN_DAILY_FIGURES_HISTORY_SQL = f"""
+WITH dates AS (SELECT DISTINCT CAST(timezone('UTC', ExportedAt) AS DATE) AS published_on FROM player_sessions),
+latest AS (
+    SELECT published_on, {parse_time('StartTime')} AS st, {parse_time('EndTime')} AS en, QuestsCompleted
+    FROM dates JOIN player_sessions ON CAST(timezone('UTC', ExportedAt) AS DATE) <= published_on
+    QUALIFY row_number() OVER (PARTITION BY published_on, SessionID ORDER BY ExportedAt DESC) = 1
+),
+counted AS (
+    SELECT CAST(timezone('UTC', st) AS DATE) AS day, published_on, count(*) AS sessions,
+           CAST(sum(coalesce(floor(epoch(en)) - floor(epoch(st)), 0)) AS BIGINT) AS seconds,
+           CAST(sum(coalesce(QuestsCompleted, 0)) AS BIGINT) AS quests
+    FROM latest WHERE st IS NOT NULL GROUP BY 1, 2
+),
+filled AS (
+    SELECT day, published_on, coalesce(sessions, 0) AS sessions, coalesce(seconds, 0) AS seconds, coalesce(quests, 0) AS quests
+    FROM (SELECT DISTINCT day FROM counted) CROSS JOIN dates LEFT JOIN counted USING (day, published_on)
+)
+SELECT * FROM filled
+QUALIFY (sessions, seconds, quests) <> lag((sessions, seconds, quests), 1, (0::BIGINT, 0::BIGINT, 0::BIGINT)) OVER (PARTITION BY day ORDER BY published_on)
+"""
+
+RUN_SESSIONS_SNAPSHOTS_SQL = """
+WITH exports AS (SELECT DISTINCT SessionID, CAST(date_trunc('week', timezone('UTC', ExportedAt)) AS DATE) AS week FROM player_sessions),
+numbered AS (SELECT week, row_number() OVER (PARTITION BY SessionID ORDER BY week) = 1 AS is_new FROM exports),
+weeks AS (SELECT week, count(*) FILTER (is_new) AS new_sessions, count(*) FILTER (NOT is_new) AS changed_sessions FROM numbered GROUP BY week)
+SELECT week, CAST(sum(new_sessions) OVER (ORDER BY week) AS BIGINT) AS sessions, new_sessions, changed_sessions FROM weeks
+"""
