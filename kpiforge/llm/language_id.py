@@ -82,12 +82,11 @@ def _compressors(model: LanguageModel) -> list[tuple[str, zstandard.ZstdCompress
 def classify(text: str, compressors: list[tuple[str, zstandard.ZstdCompressor]]) -> tuple[str, float, bool]:
     """(language, margin, rejected) of one text.
 
-    Each distinct word counts once: repetition says nothing about the language.  The words
-    are compressed in blocks and the sizes added up, so that the dictionaries count as much
-    in a long text as in a short one.  Ties go to the language that is more frequent in
-    training.
+    All words are compressed, in blocks whose sizes are added up, so that the dictionaries
+    count as much in a long text as in a short one.  Ties go to the language that is more
+    frequent in training.
     """
-    words = dict.fromkeys(_WORDS.findall(text.lower()))
+    words = _WORDS.findall(text.lower())
     # Superscripts and fractions match as words too, but are no letters.
     if not compressors or not any(c.isalpha() for word in words for c in word):
         return UNDETERMINED, 0.0, True

@@ -134,10 +134,25 @@ def test_pipeline_stages_keep_the_columns_and_clean_documents(spark):
     import corpus_pipeline
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    docs = read_table(spark, folder, "documents")
+    # Columns with names that the stages use themselves.
+    docs = read_table(spark, folder, "documents").withColumns({"doc": F.lit(1), "copies": F.lit("x"), "plan": F.lit(2), "component_id": F.lit(3)})
     columns, before = docs.columns, docs.count()
     for name, stage in corpus_pipeline.STAGES[:3]:
         docs = stage(spark, docs, folder)
         assert docs.columns == columns, name
     left = docs.select("doc_id", "text").collect()
     assert 0.8 * before < len(left) < before and len(set(left)) == len(left)
+    mixed = corpus_pipeline.mixed_sources(spark, docs, folder)
+    assert mixed.columns == columns and set(mixed.select("doc_id", "text").collect()) <= set(left)
+    placed = corpus_pipeline.sharded(spark, mixed, folder)
+    assert placed.count() == mixed.count() and placed.select("shard", "slot").distinct().count() == placed.count()
+
+
+def test_pipeline_of_no_documents_gives_none(spark):
+    import corpus_pipeline
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    docs = read_table(spark, folder, "documents").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, folder)
+        assert docs.isEmpty()
