@@ -18,16 +18,19 @@ def _row() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``_row`` is not in ``dropped``."""
-    return docs.join(dropped, _row() == F.col("dropped_row"), "left_anti")
+def _having(docs: DataFrame, rows: DataFrame, how: str, row: Column | None = None) -> DataFrame:
+    """The documents whose ``row`` is in ``rows``, a table of one column, or is not (``how``)."""
+    # A name that no column of the documents has.
+    name = "_" + max(docs.columns, key=len)
+    return docs.join(rows.toDF(name), (_row() if row is None else row) == F.col(name), how)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told: no letters, or no clear winner.
 
     The languages are learned from the labelled documents among the input.  Without any,
-    nothing can be told and every document is dropped.
+    nothing can be told and every document is dropped.  Null, empty and wordless texts go too;
+    equal rows are judged alike; an empty table stays empty.
     """
     executors_ready(docs)
     model = language_id.fit_languages(docs)
@@ -40,36 +43,44 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     Of equal rows one stays.  Null and wordless texts form one group.
     """
     groups = stored(simhash.near_duplicates(docs.select(_row().alias("doc_id"), "text"), shingle=4, distance=4), "groups")
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("dropped_row"))
+    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     again = stored(
-        groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("dropped_row")),
+        groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count().where("count > 1").select("doc_id"),
         "repeated-rows",
     )
-    kept = _without(docs, dropped.union(again))
+    kept = _having(docs, dropped.union(again), "left_anti")
     if again.isEmpty():
         return kept
-    return kept.union(docs.join(again, _row() == F.col("dropped_row"), "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.union(_having(docs, again, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which a twentieth or more lies in passages of the benchmark."""
+    """Drop documents of which a twentieth or more lies in passages of the benchmark.
+
+    Null and wordless texts hold no passage and stay, as does everything if the benchmark is
+    empty.  Equal rows stay or go together.
+    """
     index = phrase_index.build_index(docs.select(F.xxhash64(_row()).alias("doc_id"), "text"))
     found = phrase_index.match_benchmark(index, read_table(spark, folder, "benchmark"))
-    dropped = found.where(phrase_index.contaminated()).select(F.col("doc_id").alias("dropped"))
-    return docs.join(dropped, F.xxhash64(_row()) == F.col("dropped"), "left_anti")
+    return _having(docs, found.where(phrase_index.contaminated()).select("doc_id"), "left_anti", F.xxhash64(_row()))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each source's documents as often as its target share asks for, up to three times.
 
-    A document taken twice is there twice; one not taken is gone.
+    A document taken twice is there twice; one not taken is gone.  Rows with the same id are
+    taken alike, a null source is a source of its own, and an empty table stays empty.
     """
     taken = source_mix.with_copies(docs, source_mix.mix_plan(docs)).where("copies > 0")
     return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The shard and slot of every document, in 24 contiguous shards of near-equal bytes."""
+    """The shard and slot of every document, in 24 contiguous shards of near-equal bytes.
+
+    A null text counts as empty, equal rows get slots of their own, and an empty table gives
+    an empty result.
+    """
     return shards.byte_shards(docs)
 
 
