@@ -9,8 +9,11 @@ stand a few places off.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +28,8 @@ SEGMENT_WORDS = 500_000
 """A segment is closed once it has this many words; it may end with a longer document."""
 BLOCK_BYTES = 4 << 20
 """Benchmark text looked up at once."""
+CANDIDATES = 1_000_000
+"""Positions intersected at once; a single phrase may have more."""
 
 # A-Z become a-z; every other ASCII character that is neither letter nor digit separates words.
 _FOLD = bytes(
@@ -109,16 +114,24 @@ class _Segment:
         at = np.searchsorted(self.keys, low)
         return (at < len(self.keys)) & (self.keys[np.minimum(at, len(self.keys) - 1)] <= high)
 
-    def find(self, phrases: list[tuple[bytes, ...]], slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(phrase, start, exact) of all matches of phrases that have the same number of words."""
-        known = [k for k, p in enumerate(phrases) if all(w in self.term for w in p)]
-        if not known:
-            return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
-        terms = np.array([[self.term[w] for w in phrases[k]] for k in known], np.int64)
+    def find(self, terms: np.ndarray, slop: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(phrase, start, exact) of all matches, in parts of bounded size.
+
+        Each row of ``terms`` is a phrase, in word numbers of this segment; -1 is a word it lacks.
+        """
+        known = np.flatnonzero((terms >= 0).all(axis=1))
+        terms = terms[known].astype(np.int64)
         rarity = np.argsort(self.postings[terms], axis=1, kind="stable")
         rarest = np.take_along_axis(terms, rarity[:, :1], 1)[:, 0]
+        part = np.cumsum(self.postings[rarest]) // CANDIDATES
+        for chosen in np.split(np.arange(len(known)), np.flatnonzero(np.diff(part)) + 1):
+            phrase, start, exact = self._intersect(terms[chosen], rarity[chosen], rarest[chosen], slop)
+            yield known[chosen[phrase]], start, exact
+
+    def _intersect(self, terms, rarity, rarest, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Shift the positions of each phrase's rarest word, then keep those where the others stand too."""
         counts = self.postings[rarest]
-        phrase = np.repeat(np.arange(len(known)), counts)
+        phrase = np.repeat(np.arange(len(terms)), counts)
         nth = np.arange(len(phrase)) - np.repeat(np.cumsum(counts) - counts, counts)
         start = self.places[self.first[rarest][phrase] + nth] - rarity[phrase, 0]
         exact = np.ones(len(phrase), bool)
@@ -133,18 +146,40 @@ class _Segment:
             if slop:
                 exact &= (place >= self.starts[doc]) & self._has(term + place, term + place)
             phrase, start, exact, doc = phrase[near], start[near], exact[near], doc[near]
-        return np.array(known)[phrase], start, exact
-
-
-def _phrases(items: list[dict], window: int) -> dict[int, dict[tuple[bytes, ...], set[str]]]:
-    """Each distinct window with the items that have it, by number of words."""
-    found: dict[int, dict[tuple[bytes, ...], set[str]]] = {}
-    for item in items:
-        text = words(item["text"])
-        size = min(window, len(text))
-        for at in range(len(text) - size + 1 if size else 0):
-            found.setdefault(size, {}).setdefault(tuple(text[at : at + size]), set()).add(item["item_id"])
-    return found
+        return phrase, start, exact
+
+
+class _Phrases:
+    """The distinct windows of a block of items, each with the items that have it."""
+
+    def __init__(self, items: list[dict], window: int):
+        lexicon: dict[bytes, int] = {}
+        self.items = np.array([item["item_id"] for item in items], object)
+        parts: dict[int, list[tuple[int, np.ndarray]]] = {}
+        for n, item in enumerate(items):
+            text = [lexicon.setdefault(w, len(lexicon)) for w in words(item["text"])]
+            if text:
+                size = min(window, len(text))
+                parts.setdefault(size, []).append((n, sliding_window_view(np.array(text, np.int32), size)))
+        self.words = list(lexicon)
+        self.windows = [self._distinct(p) for p in parts.values()]
+
+    @staticmethod
+    def _distinct(parts: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(windows, owners, first): window w belongs to the items ``owners[first[w]:first[w + 1]]``."""
+        windows = np.concatenate([w for _, w in parts])
+        item = np.repeat([n for n, _ in parts], [len(w) for _, w in parts])
+        numbers: dict[bytes, int] = {}
+        number = np.fromiter((numbers.setdefault(w.tobytes(), len(numbers)) for w in windows), np.int64, len(windows))
+        pairs = np.unique(number << 32 | item)
+        first = np.searchsorted(pairs >> 32, np.arange(len(numbers) + 1))
+        return windows[np.unique(number, return_index=True)[1]], pairs & 0xFFFFFFFF, first
+
+    def terms(self, segment: _Segment) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The windows in the segment's word numbers, with their owners."""
+        term = np.array([segment.term.get(w, -1) for w in self.words], np.int32)
+        for windows, owners, first in self.windows:
+            yield term[windows], owners, first
 
 
 MATCHES = "segment long, row int, doc_id long, n_words long, hits array<int>, items array<string>, near_items array<string>"
@@ -152,31 +187,43 @@ MATCHES = "segment long, row int, doc_id long, n_words long, hits array<int>, it
 
 def _look_up(window: int, slop: int):
     def run(batches):
+        block = phrases = None
         for batch in batches:
             # One segment at a time: a batch may hold many, and each is large once it is read back.
             for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                yield _match(_Segment(row), _phrases(row["items"], window), slop)
+                row = batch.slice(i, 1)
+                if phrases is None or row["block"][0].as_py() != block:
+                    block, phrases = row["block"][0].as_py(), _Phrases(row["items"][0].as_py(), window)
+                yield _match(_Segment(row.drop_columns(["block", "items"]).to_pylist()[0]), phrases, slop)
 
     return run
 
 
-def _match(segment: _Segment, phrases: dict, slop: int) -> pa.RecordBatch:
+def _names(doc: np.ndarray, phrase: np.ndarray, owners: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Distinct (document, item) pairs of matches, each as one number, document first."""
+    match = np.unique(doc << 32 | phrase)
+    doc, phrase = match >> 32, match & 0xFFFFFFFF
+    counts = first[phrase + 1] - first[phrase]
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.unique(np.repeat(doc, counts) << 32 | owners[np.repeat(first[phrase], counts) + nth])
+
+
+def _match(segment: _Segment, phrases: _Phrases, slop: int) -> pa.RecordBatch:
     n = len(segment.doc_ids)
     hit = np.zeros(int(segment.starts[-1]) + 1, np.int64)
     items: list[set[str]] = [set() for _ in range(n)]
     near_items: list[set[str]] = [set() for _ in range(n)]
-    for size, owners in phrases.items():
-        listed = list(owners)
-        phrase, start, exact = segment.find(listed, slop)
-        np.add.at(hit, start[exact], 1)
-        np.add.at(hit, start[exact] + size, -1)
-        # The middle of a near match is in its document even if its first word is not.
-        doc = np.searchsorted(segment.starts, np.maximum(start + size // 2, 0), side="right") - 1
-        for p, d, whole in set(zip(phrase.tolist(), doc.tolist(), exact.tolist(), strict=True)):
-            near_items[min(d, n - 1)] |= owners[listed[p]]
-            if whole:
-                items[d] |= owners[listed[p]]
+    for terms, owners, first in phrases.terms(segment):
+        size = terms.shape[1]
+        for phrase, start, exact in segment.find(terms, slop):
+            np.add.at(hit, start[exact], 1)
+            np.add.at(hit, start[exact] + size, -1)
+            # The middle of a near match is in its document even if its first word is not.
+            doc = np.searchsorted(segment.starts, np.maximum(start + size // 2, 0), side="right") - 1
+            doc = np.minimum(doc, n - 1)
+            for found, chosen in ((items, exact), (near_items, slice(None))):
+                for pair in _names(doc[chosen], phrase[chosen], owners, first).tolist():
+                    found[pair >> 32].add(phrases.items[pair & 0xFFFFFFFF])
     covered = np.flatnonzero(np.cumsum(hit))
     bounds = np.searchsorted(covered, segment.starts)
     hits = [covered[a:b] - s for a, b, s in zip(bounds[:-1], bounds[1:], segment.starts, strict=False)]
@@ -225,7 +272,10 @@ def match_benchmark(
     blocks = stored(blocks.union(none).coalesce(n_blocks), "benchmark-blocks")
     if size:
         blocks = blocks.where(F.size("items") > 0)
-    found = index.crossJoin(blocks.select("items")).mapInArrow(_look_up(window, slop), MATCHES)
+    if n_blocks > 1:
+        # Each task then takes block after block over its segments, and prepares a block's phrases once.
+        blocks = blocks.hint("shuffle_replicate_nl")
+    found = blocks.crossJoin(index).mapInArrow(_look_up(window, slop), MATCHES)
     merged = found.groupBy("segment", "row").agg(
         F.first("doc_id").alias("doc_id"),
         F.first("n_words").alias("n_words"),
