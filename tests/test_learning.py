@@ -40,6 +40,25 @@ def test_duration_model_beats_the_mean_on_held_out_sessions(spark):
     assert rmse < 0.2 * baseline
 
 
+def test_duration_model_is_fitted_to_combinations_however_many_records(spark, monkeypatch):
+    # Made-up sessions of two games, 200 each.
+    rows = [(f"s{i}", f"g{i % 2}", "Advanced", "Playing", "Solo", float(i % 2 * 60 + i % 10)) for i in range(400)]
+    df = spark.createDataFrame(rows, "SessionID string, GameID string, Level string, ActivityType string, PlayMode string, SessionDuration double")
+    fit, sizes = learning.GBTRegressor._fit, []
+
+    def watched(self, records):
+        sizes.append(records.count())
+        return fit(self, records)
+
+    monkeypatch.setattr(learning.GBTRegressor, "_fit", watched)
+    scored = learning.session_duration_model(df, max_iter=2).collect()
+    assert sizes == [2]
+    for game, middle in ("g0", 4), ("g1", 65):
+        assert all(abs(r.predicted_minutes - middle) < 1 for r in scored if r.GameID == game)
+    # One combination only.
+    assert learning.session_duration_model(df.where("GameID = 'g0'"), max_iter=2).count() > 0
+
+
 def test_segments_recover_planted_groups(spark):
     rows, i = [], 0
     # Made-up players: casual (short, few quests) and grinders (long, many quests and enemies).
