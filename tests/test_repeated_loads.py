@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kpiforge.operators.journeys import active_players, play_visits
@@ -15,6 +16,7 @@ from kpiforge.streaming.runner import run_to_end
 from kpiforge.streaming.sessions import run_visits_stream
 from tests.conftest import tables_dir
 from tests.frames import assert_same_rows
+from tests.test_plans import plan
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +54,18 @@ def test_snapshots_are_complete_and_taken_once(spark, records, scratch):
     assert read_snapshots(spark, f"{scratch}/nothing").isEmpty()
 
 
+def test_sessions_are_sorted_once_for_all_missing_snapshots(spark, records, scratch, monkeypatch):
+    write, sorts = DataFrameWriter.parquet, []
+
+    def watched(self, path, *args, **options):
+        sorts.append("Window" in plan(self._df))
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    assert take_snapshots(spark, until(records, "2026-10-26"), scratch).count() == 4
+    assert sum(sorts) == 1
+
+
 def test_player_days_do_not_depend_on_how_exports_are_loaded(spark, records, scratch):
     table = f"{scratch}/sessions"
     load_player_days(spark, records.where("ExportedAt >= '2026-11-10'"), table, f"{scratch}/a")
