@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.times import SECONDS_PER_DAY, parse_utc_timestamp, utc_date
-from kpiforge.operators.sequence import running_max, with_previous
+from kpiforge.operators.sequence import with_previous
 from kpiforge.operators.sessions import known_game_starts
 from kpiforge.session import checkpoint_root
 
@@ -25,21 +25,49 @@ def _day(micros: str) -> Column:
     return F.floor(F.col(micros) / F.lit(SECONDS_PER_DAY * 1_000_000))
 
 
-def play_visits(latest: DataFrame, gap_minutes: float = VISIT_GAP_MINUTES) -> DataFrame:
-    """Per player, the visits: sessions that overlap or lie less than ``gap_minutes`` apart.
+def _joined(spans: DataFrame, keys: list[str], gap_minutes: float) -> DataFrame:
+    """Join spans of the same ``keys`` that overlap or lie less than the gap apart.
+
+    A span begins a new one if it starts at least the gap after all earlier ones have ended.
+    """
+    order = Window.partitionBy(*keys).orderBy("start")
+    ended = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.col("_ended").isNull() | (F.col("start") - F.col("_ended") >= int(gap_minutes * 60_000_000))
+    first = F.max(F.when(begins, F.col("start"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        spans.withColumn("_ended", ended)
+        .withColumn("_first", first)
+        .groupBy(*keys, F.col("_first").alias("start"))
+        .agg(F.max("end").alias("end"), F.sum("sessions").alias("sessions"), F.max("changed").alias("changed"))
+    )
+
 
-    A session begins a visit if it starts at least the gap after all earlier ones have
-    ended.  Sessions without valid times, or that end before they start, are left out.
+def changed_visits(sessions: DataFrame, gap_minutes: float = VISIT_GAP_MINUTES) -> DataFrame:
+    """The visits of all players who have a row that is marked as ``changed``.
+
+    A row without valid times, or that ends before it starts, is in no visit.  It gives its
+    player a row without a ``visit_start``, so that players who have no visit are seen too.
+    Sessions are joined within each day first.  That leaves few spans per player and day, so
+    the second step can take all days of a player together.
     """
     start, end = (F.unix_micros(parse_utc_timestamp(F.col(c))) for c in ("StartTime", "EndTime"))
-    spans = latest.select("PlayerID", "SessionID", start.alias("start"), end.alias("end")).where("end >= start")
-    order = ["start", "SessionID"]
-    ended = running_max(spans, ["PlayerID"], order, _day("start"), F.col("end"), "ended", before=True)
-    begins = F.col("ended").isNull() | (F.col("start") - F.col("ended") >= int(gap_minutes * 60_000_000))
-    visits = running_max(ended, ["PlayerID"], order, _day("start"), F.when(begins, F.col("start")), "visit")
-    return visits.groupBy("PlayerID", F.timestamp_micros("visit").alias("visit_start")).agg(
-        F.timestamp_micros(F.max("end")).alias("visit_end"), F.count(F.lit(1)).alias("sessions")
+    valid = F.coalesce(end >= start, F.lit(False))
+    spans = sessions.select(
+        "PlayerID", F.when(valid, start).alias("start"), F.when(valid, end).alias("end"), valid.cast("long").alias("sessions"), "changed"
     )
+    daily = _joined(spans.withColumn("_day", _day("start")), ["PlayerID", "_day"], gap_minutes)
+    visits = _joined(daily.drop("_day"), ["PlayerID"], gap_minutes)
+    return visits.withColumn("changed", F.max("changed").over(Window.partitionBy("PlayerID"))).where("changed").select(
+        "PlayerID", F.timestamp_micros("start").alias("visit_start"), F.timestamp_micros("end").alias("visit_end"), "sessions"
+    )
+
+
+def play_visits(latest: DataFrame, gap_minutes: float = VISIT_GAP_MINUTES) -> DataFrame:
+    """Per player, the visits: sessions that overlap or lie less than ``gap_minutes`` apart.
+
+    Sessions without valid times, or that end before they start, are left out.
+    """
+    return changed_visits(latest.withColumn("changed", F.lit(True)), gap_minutes).where("visit_start is not null")
 
 
 def player_survival_curve(latest: DataFrame, left_after_days: int = LEFT_AFTER_DAYS) -> DataFrame:

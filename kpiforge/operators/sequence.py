@@ -29,25 +29,3 @@ def with_previous(rows: DataFrame, keys: list[str], order: list[str], bucket: Co
         .withColumn("previous", F.coalesce("_local", "_carried"))
         .drop("_bucket", "_local", "_carried")
     )
-
-
-def running_max(
-    rows: DataFrame, keys: list[str], order: list[str], bucket: Column, value: Column, name: str, before: bool = False
-) -> DataFrame:
-    """Add ``name``: the greatest ``value`` of the key's rows up to each row, or only of those ``before`` it.
-
-    ``bucket`` must not fall as ``order`` rises.  As in :func:`with_previous`, rows are sorted
-    inside their (key, bucket) only, and each bucket takes over the greatest value before it.
-    """
-    checkpoint_root(rows.sparkSession)
-    rows = rows.withColumns({"_bucket": bucket, "_value": value}).checkpoint()
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    greatest = rows.groupBy(*keys, "_bucket").agg(F.max("_value").alias("_greatest"))
-    carried = greatest.select(*keys, "_bucket", F.max("_greatest").over(earlier).alias("_carried"))
-    return (
-        rows.withColumn("_local", F.max("_value").over(inside))
-        .join(carried, [*keys, "_bucket"])
-        .withColumn(name, F.greatest("_local", "_carried"))
-        .drop("_bucket", "_value", "_local", "_carried")
-    )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpiforge import schemas
 from kpiforge.functions.times import parse_utc_timestamp, utc_hour_start
 from kpiforge.operators import games
-from kpiforge.operators.journeys import VISIT_GAP_MINUTES, play_visits
+from kpiforge.operators.journeys import VISIT_GAP_MINUTES, changed_visits
 from kpiforge.operators.sessions import upsert_sessions
 from kpiforge.plans import game_kpis
 from kpiforge.sources.formats import write_parquet
@@ -225,27 +225,26 @@ def run_visits_stream(
 ) -> DataFrame:
     """Keep each player's visits current as exports arrive; returns them after the last file.
 
-    Every batch is merged into a log of sessions.  The visits of all players it touches are
+    Every batch is added to a log of session records.  The visits of all players it touches are
     then made anew from that log and written together, so however late a record comes, it can
     extend, join or split visits, and those that are gone leave no row.  Reading takes each
     player's visits from the last batch that touched the player.
     """
     out_dir = out_dir.rstrip("/")
-    sessions = UpdateLog(f"{out_dir}/sessions", ["SessionID"], [F.col("ExportedAt").desc()])
-    visits = UpdateLog(f"{out_dir}/visits")
+    records, visits = UpdateLog(f"{out_dir}/sessions"), UpdateLog(f"{out_dir}/visits")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sessions.write(upsert_sessions(batch.select(*VISIT_COLUMNS)), batch_id)
-        own = batch.sparkSession
-        records = own.read.parquet(sessions.path)
-        # A correction may also move a session to another player; both are touched.
-        corrected = records.where(F.col("batch_id") == batch_id).select("SessionID")
-        touched = records.join(corrected, "SessionID", "left_semi").select("PlayerID").distinct()
-        made = play_visits(sessions.read(own).join(touched, "PlayerID", "left_semi"), gap_minutes)
-        # A player who has no visit any more gets a row that says so.
-        visits.write(touched.join(made, "PlayerID", "left"), batch_id)
+        records.write(batch.select(*VISIT_COLUMNS), batch_id)
+        session = Window.partitionBy("SessionID")
+        newest = F.row_number().over(session.orderBy(F.col("ExportedAt").desc(), F.col("batch_id").desc())) == 1
+        changed = F.max("batch_id").over(session) == batch_id
+        # A correction may also move a session to another player.  Both are touched, so its
+        # replaced records stay, without times.
+        known = batch.sparkSession.read.parquet(records.path).withColumns({"newest": newest, "changed": changed})
+        times = {c: F.when(F.col("newest"), F.col(c)) for c in ("StartTime", "EndTime")}
+        visits.write(changed_visits(known.where("newest or changed").withColumns(times), gap_minutes), batch_id)
 
     run(lambda: session_exports(spark, exports_folder, files_per_batch), write, checkpoint, "append")
     written = spark.read.schema(VISITS_SCHEMA).parquet(visits.path)
-    last = written.groupBy("PlayerID").agg(F.max("batch_id").alias("batch_id"))
-    return written.join(last, ["PlayerID", "batch_id"]).where("visit_start is not null").drop("batch_id")
+    last = F.max("batch_id").over(Window.partitionBy("PlayerID"))
+    return written.withColumn("last", last).where("batch_id = last and visit_start is not null").drop("batch_id", "last")

@@ -63,3 +63,11 @@ def test_retail_questions_read_only_the_line(spark):
     text = df._jdf.queryExecution().executedPlan().toString()
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", text)
     assert [re.sub(r"#\d+L?", "", c) for c in scans] == ["line"]
+
+
+def test_visits_shuffle_the_sessions_by_day_and_then_by_player(spark):
+    from kpiforge.operators.journeys import play_visits
+    from kpiforge.sources.tables import read_player_sessions
+
+    text = plan(play_visits(read_player_sessions(spark, tables_dir("sf0.001"))))
+    assert text.count("Exchange hashpartitioning") == 2 and "ExistingRDD" not in text
