refund_matches: check and move only the lines of returned items

Symptom: the query took many CPU seconds for each GB of log, nearly all of them before any refund was matched.
Evidence: two stages that each parse the whole log took 56 of the 60 task seconds over 0.03 GB. Spark moves the checks on cost, date and time down to the raw line and splits the line again for each of them. All usable lines were also shuffled to find those of the few returned items.
Fix: returned items come from the lines whose cost has a minus sign, and are written first, so that Spark knows their size and joins without a shuffle if they are few. The other checks run after the existing checkpoint, on the lines of returned items only.
Effect: at 1 GB of input CPU 1059 -> 396 s, shuffle 0.67 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 47 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5257 -> 1862 s, shuffle 4.36 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.89 GB, longest task 129 -> 34 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 1017 -> 392 s, shuffle 0.67 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 58 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.functions.text import lstrip_ws
 from kpiforge.operators.retail import filter_valid_cost, sale_date
-from kpiforge.session import checkpoint_root, ship_package
+from kpiforge.session import checkpoint_root, scratch_path, ship_package
 
 TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 INPUT = ["store", "item", "day", "time", "file_name", "byte_offset", "cost"]
@@ -65,6 +65,32 @@ def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != float("inf"))
 
 
+def _usable(parsed: DataFrame) -> DataFrame:
+    """The lines that can be a refund or a sale, with trimmed keys, their day and their cost."""
+    return (
+        filter_valid_cost(parsed)
+        .where(_finite(F.col("cost_value")) & (F.col("cost_value") != 0) & F.col("time").rlike(TIME_PATTERN))
+        .select(lstrip_ws(F.col("store")).alias("store"), lstrip_ws(F.col("item")).alias("item"), sale_date().alias("day"), "time", "file_name", "byte_offset", F.col("cost_value").alias("cost"))
+        .where("store != '' and item != '' and day is not null")
+    )
+
+
+def _of_returned_items(parsed: DataFrame) -> DataFrame:
+    """The parsed lines whose store and item have a refund, with both trimmed.
+
+    The returned items are written first, so that Spark knows their size: if they are few,
+    the lines are not shuffled to find theirs.
+    """
+    spark = parsed.sparkSession
+    # Only a cost with a minus sign can be negative, which spares the other lines all further checks.
+    refunds = _usable(parsed.where(F.col("cost").contains("-"))).where("cost < 0")
+    path = scratch_path(spark, "returned-items")
+    refunds.select("store", "item").distinct().write.option("compression", "none").parquet(path)
+    returned = spark.read.schema("store string, item string").parquet(path)
+    keys = {c: lstrip_ws(F.col(c)) for c in ("store", "item")}
+    return parsed.drop("payment").withColumns(keys).join(returned, ["store", "item"], "left_semi")
+
+
 def refund_matches(parsed: DataFrame) -> DataFrame:
     """Each refund (a negative cost) with the last sale before it of the same store and item.
 
@@ -76,15 +102,9 @@ def refund_matches(parsed: DataFrame) -> DataFrame:
     spark = parsed.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
-    lines = (
-        filter_valid_cost(parsed)
-        .where(_finite(F.col("cost_value")) & (F.col("cost_value") != 0) & F.col("time").rlike(TIME_PATTERN))
-        .select(lstrip_ws(F.col("store")).alias("store"), lstrip_ws(F.col("item")).alias("item"), sale_date().alias("day"), "time", "file_name", "byte_offset", F.col("cost_value").alias("cost"))
-        .where("store != '' and item != '' and day is not null")
-    )
-    # Few items are ever returned, so most sales need no sorting.
-    returned = lines.where("cost < 0").select("store", "item").distinct()
-    lines = lines.join(returned, ["store", "item"], "left_semi").select(*INPUT).checkpoint()
+    # Few items are ever returned, so most sales need no sorting.  Dates, times and costs are checked
+    # after the checkpoint: before it, Spark would split each line again for every check.
+    lines = _usable(_of_returned_items(parsed).checkpoint()).select(*INPUT)
     ranged = lines.repartitionByRange(*INPUT).sortWithinPartitions(*INPUT).withColumn("range", F.spark_partition_id())
     schema = pa.schema(
         [(n, pa.string()) for n in ("store", "item", "file_name")]

@@ -7,6 +7,7 @@ import pytest
 
 from kpiforge.operators import journeys, refunds, retail, sales_patterns
 from tests.frames import assert_same_rows
+from tests.test_plans import plan
 
 
 def test_game_scores_solve_their_equations(spark):
@@ -98,3 +99,43 @@ def test_refunds_find_their_sale_across_ranges(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert_same_rows([tuple(r) for r in found], expected)
+
+
+def test_refunds_of_odd_lines(spark):
+    # Made-up lines with odd spaces, costs, dates and times; the last one comes twice.
+    odd = [
+        "2026-10-01\t10:00\t shop\tpen\t5\tCash",
+        "2026-10-01\t10:01\tshop\t pen\t-inf\tCash",
+        "2026-10-01\t10:02\tshop\tpen\t-nan\tCash",
+        "2026-10-01\t10:03\tshop\tpen\t-0\tCash",
+        "2026-10-01\t10:04\tshop\tpen\tn-a\tCash",
+        "2026-02-30\t10:05\tshop\tpen\t9\tCash",
+        "2026-10-01\t24:00\tshop\tpen\t9\tCash",
+        "2026-10-01\t10:06\tshop\tpen\tinf\tCash",
+        "2026-10-01\t10:07\tshop\t \t-1\tCash",
+        "2026-10-01\t10:08\tshop\tcup\t1e-2\tCash",
+        "no sale",
+        None,
+        "2026-10-02\t10:09\tshop\tpen\t -5e0 \tCard",
+        "2026-10-02\t10:09\tshop\tpen\t-.5\tCard",
+        "2026-10-02\t10:09\tshop\tpen\t-.5\tCard",
+    ]
+    lines = spark.createDataFrame([("f", i, x) for i, x in enumerate(odd)], "file_name string, byte_offset long, line string")
+    found = refunds.refund_matches(retail.parse_purchases(lines)).collect()
+    assert_same_rows([tuple(r) for r in found], [("f", i, "shop", "pen", x, "f", 0, 1) for i, x in ((12, 5.0), (13, 0.5), (14, 0.5))])
+    assert refunds.refund_matches(retail.parse_purchases(lines.where("byte_offset < 12"))).isEmpty()
+
+
+def test_lines_of_items_without_refunds_are_neither_checked_nor_shuffled(spark, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def watched(self, *args, **options):
+        plans.append(plan(self))
+        return checkpoint(self, *args, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", watched)
+    rows = [("f", i, f"2026-10-01\t10:00\tshop\ti{i}\t{cost}\tCash") for i, cost in enumerate([3, -2, 1])]
+    lines = spark.createDataFrame(rows, "file_name string, byte_offset long, line string")
+    assert refunds.refund_matches(retail.parse_purchases(lines)).count() == 1
+    assert "LeftSemi" in plans[0] and "hashpartitioning" not in plans[0] and "RLIKE" not in plans[0]
